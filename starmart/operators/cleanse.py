@@ -60,7 +60,8 @@ def reject_reason() -> F.Column:
     return expr
 
 
-def classify(records: DataFrame, shops: DataFrame, articles: DataFrame) -> DataFrame:
+def classify(records: DataFrame, shops: DataFrame, articles: DataFrame,
+             shop_rows: int | None = None, article_rows: int | None = None) -> DataFrame:
     """Parse, look up and judge every record.
 
     Adds the typed values, the shop's path (shop_id, land, region, state),
@@ -69,8 +70,8 @@ def classify(records: DataFrame, shops: DataFrame, articles: DataFrame) -> DataF
     Records are never repeated or dropped because each lookup has one row
     per name.
     """
-    shop_side = broadcast_if_small(shops)
-    article_side = broadcast_if_small(articles)
+    shop_side = broadcast_if_small(shops, known_max_rows=shop_rows)
+    article_side = broadcast_if_small(articles, known_max_rows=article_rows)
     return (
         parse_records(records)
         .join(shop_side, "shop", "left")
@@ -139,13 +140,14 @@ def unmatched_members(records: DataFrame, shops: DataFrame, articles: DataFrame)
     return unknown("shop", "shop", shops).unionByName(unknown("article", "article", articles))
 
 
-def feed_file_report(lines: DataFrame, shops: DataFrame, articles: DataFrame) -> DataFrame:
+def feed_file_report(lines: DataFrame, shops: DataFrame, articles: DataFrame,
+                     shop_rows: int | None = None, article_rows: int | None = None) -> DataFrame:
     """Per file: records, accepted, rejects per reason and accepted sums.
 
     ``lines`` are all distinct scanned lines (see ``scan_lines``), so files
     holding only a header still get a row. One aggregation, no join back.
     """
-    judged = classify(lines, shops, articles)
+    judged = classify(lines, shops, articles, shop_rows, article_rows)
     is_record = F.col("is_record")
     accepted = is_record & F.col("reject_reason").isNull()
     reason_counts = [

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import location_key, product_key, time_key
 from starmart.model import DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_SALES, SALE_COLUMNS
-from starmart.session import broadcast_if_small
+from starmart.session import CALENDAR_DAYS, TIME_BROADCAST_MAX_ROWS, broadcast_if_small
 
 
 def _location_id() -> F.Column:
@@ -69,17 +69,20 @@ def build_fact(accepted: DataFrame) -> DataFrame:
 
 
 def star_join(fact: DataFrame, dim_location: DataFrame, dim_product: DataFrame,
-              dim_time: DataFrame) -> DataFrame:
+              dim_time: DataFrame, location_rows: int | None = None,
+              product_rows: int | None = None) -> DataFrame:
     """Inner join of the fact with its three dimensions: one wide row per sale.
 
-    Each dimension is broadcast when its size is proven small; the time
-    dimension is bounded by the calendar. The fact is written first so that
-    it stays the streamed side.
+    Each dimension is broadcast when its size is proven small: by the given
+    upper bounds (``location_rows``, ``product_rows``), else by counting the
+    stored dimension. The time dimension is bounded by the calendar. The
+    fact is written first so that it stays the streamed side.
     """
     joined = (
-        fact.join(broadcast_if_small(dim_location), "location_id")
-        .join(broadcast_if_small(dim_product), "product_id")
-        .join(broadcast_if_small(dim_time), "time_id")
+        fact.join(broadcast_if_small(dim_location, known_max_rows=location_rows), "location_id")
+        .join(broadcast_if_small(dim_product, known_max_rows=product_rows), "product_id")
+        .join(broadcast_if_small(dim_time, max_rows=TIME_BROADCAST_MAX_ROWS,
+                                 known_max_rows=CALENDAR_DAYS), "time_id")
     )
     return joined.select(*SALE_COLUMNS)
 
@@ -99,6 +102,9 @@ class Star:
     dim_time: DataFrame
     fact_sales: DataFrame
     sales: DataFrame
+    # Proven upper bounds on dimension rows, when known without a job.
+    location_rows: int | None = None
+    product_rows: int | None = None
 
     @staticmethod
     def from_tables(dim_location: DataFrame, dim_product: DataFrame, dim_time: DataFrame,
@@ -116,17 +122,25 @@ class Star:
 
     def joined(self) -> DataFrame:
         """The star join computed from the four tables."""
-        return star_join(self.fact_sales, self.dim_location, self.dim_product, self.dim_time)
+        return star_join(self.fact_sales, self.dim_location, self.dim_product, self.dim_time,
+                         self.location_rows, self.product_rows)
 
 
-def build_star(accepted: DataFrame) -> Star:
-    """Dimensions and fact from accepted sales (see ``cleanse.accepted_sales``)."""
+def build_star(accepted: DataFrame, shop_members: int | None = None,
+               article_members: int | None = None) -> Star:
+    """Dimensions and fact from accepted sales (see ``cleanse.accepted_sales``).
+
+    ``shop_members`` and ``article_members`` are the sizes of the lookups the
+    sales were matched against; a dimension cannot have more rows.
+    """
     return Star(
         dim_location=build_dim_location(accepted),
         dim_product=build_dim_product(accepted),
         dim_time=build_dim_time(accepted),
         fact_sales=build_fact(accepted),
         sales=accepted.select(*SALE_COLUMNS),
+        location_rows=shop_members,
+        product_rows=article_members,
     )
 
 

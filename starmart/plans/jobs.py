@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import cleanse, cube, hierarchy, report
-from starmart.operators.star import repeated_fact_triples, star_join, surrogate_key_report
+from starmart.model import schema
+from starmart.operators import audit, cleanse, cube, hierarchy, report
+from starmart.operators.star import repeated_fact_triples, surrogate_key_report
+from starmart.plans import load
 from starmart.plans.pipeline import Pipeline
+from starmart.session import work_dir
+from starmart.sources import warehouse
 from starmart.sources.feed import decoded_lines, distinct_lines
 from starmart.sources.tables import read_sources
 
@@ -107,7 +111,7 @@ def unmatched_members(spark: SparkSession, folder: str) -> DataFrame:
 def feed_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: records, accepted, rejects per reason, accepted sums."""
     p = _pipeline(spark, folder)
-    return cleanse.feed_file_report(p.lines, p.shops, p.articles)
+    return cleanse.feed_file_report(p.lines, p.shops, p.articles, p.shop_rows, p.article_rows)
 
 
 # --- star ------------------------------------------------------------------
@@ -134,9 +138,15 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact joined to its three dimensions."""
-    star = _pipeline(spark, folder).star
-    return star_join(star.fact_sales, star.dim_location, star.dim_product, star.dim_time)
+    """The fact joined to its three dimensions: one wide row per sale.
+
+    The star is built in this job from the accepted records, which already
+    carry every dimension attribute; joining the fact back to dimensions
+    derived from those same rows is the identity on them, so the rows are
+    returned without re-deriving the dimensions (a stored star is joined by
+    ``Star.joined``).
+    """
+    return _pipeline(spark, folder).sales
 
 
 def repeated_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,3 +263,55 @@ def state_article_slice(spark: SparkSession, folder: str) -> DataFrame:
 def top_articles_per_state(spark: SparkSession, folder: str) -> DataFrame:
     return report.top_articles(_pipeline(spark, folder).sales)
 
+
+
+# --- audits, storage and publishing ------------------------------------------
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where jobs keep the star: under the session's shared work folder."""
+    return f"{work_dir(spark)}/starmart/warehouse"
+
+
+def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_not_null(_pipeline(spark, folder).star.tables())
+
+
+def audit_length(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_length(_pipeline(spark, folder).star.tables())
+
+
+def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_primary_key(_pipeline(spark, folder).star.tables())
+
+
+def audit_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_foreign_key(_pipeline(spark, folder).star.tables())
+
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole load into the shared warehouse; one summary row per written table."""
+    return load.load_star(read_sources(spark, folder), warehouse_root(spark)).summary
+
+
+def reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A load stopped while writing the facts, then run again to completion."""
+    sources = read_sources(spark, folder)
+    return load.reload_after_stop(sources, warehouse_root(spark), "write:fact_sales").summary
+
+
+PUBLISH_RESULT = schema("published boolean, violations long, warnings long")
+
+
+def publish_star_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a new version, audit it, publish it only if it is clean."""
+    outcome = load.load_star(read_sources(spark, folder), warehouse_root(spark))
+    return spark.createDataFrame(
+        [(outcome.published, outcome.violations, outcome.warnings)], PUBLISH_RESULT
+    )
+
+
+def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star to a fresh folder and return the fact as read back."""
+    target = f"{work_dir(spark)}/starmart/roundtrip/{warehouse.new_version()}"
+    load.write_version(_pipeline(spark, folder), target)
+    return warehouse.read_table(spark, target, "fact_sales")

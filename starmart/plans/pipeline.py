@@ -46,9 +46,19 @@ class Pipeline:
     def articles(self) -> DataFrame:
         return hierarchy.article_lookup(self.sources)
 
+    @cached_property
+    def shop_rows(self) -> int:
+        """Size of the shop lookup (a job over master data only)."""
+        return self.shops.count()
+
+    @cached_property
+    def article_rows(self) -> int:
+        return self.articles.count()
+
     @cached_property
     def classified(self) -> DataFrame:
-        return cleanse.classify(self.records, self.shops, self.articles)
+        return cleanse.classify(self.records, self.shops, self.articles,
+                                self.shop_rows, self.article_rows)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -60,7 +70,7 @@ class Pipeline:
 
     @cached_property
     def star(self) -> Star:
-        return build_star(self.accepted)
+        return build_star(self.accepted, self.shop_rows, self.article_rows)
 
     @property
     def sales(self) -> DataFrame:

@@ -14,6 +14,10 @@ log = logging.getLogger(__name__)
 # with the session setting below); larger lookups go through a shuffle join,
 # where adaptive execution splits skewed keys.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Days with a four-digit year: the most rows a time dimension can have.
+CALENDAR_DAYS = 3_652_059
+# A time row is four small fields, so even a full calendar broadcasts cheaply.
+TIME_BROADCAST_MAX_ROWS = 4_000_000
 BROADCAST_MAX_ROWS_CONF = "starmart.broadcast.maxRows"
 
 
@@ -43,15 +47,20 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
+                       known_max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it is proven to be small.
 
-    The row count is measured (a job over the lookup, not over the facts). A
-    lookup within the bound is shipped to every task, so the large side is not
-    shuffled and a hot key costs nothing extra. Beyond the bound the plan
+    ``known_max_rows`` is an upper bound the caller can prove (for example a
+    dimension can hold no more members than its master-data lookup); without
+    it the rows are counted, a job over the lookup and not over the facts. A
+    lookup within the limit is shipped to every task, so the large side is
+    not shuffled and a hot key costs nothing extra. Beyond the limit the plan
     falls back to a shuffle join.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    if known_max_rows is not None and known_max_rows <= limit:
+        return F.broadcast(df)
     rows = df.limit(limit + 1).count()
     if rows <= limit:
         return F.broadcast(df)

@@ -94,3 +94,13 @@ def test_star_is_consistent(spark, case):
     assert keys["time"][0] == len({r.day for r in accepted})
     assert keys["location"][0] == len({r.loc[1] for r in accepted})
     assert keys["product"][0] == len({r.prod[1] for r in accepted})
+
+
+def test_star_join_equals_accepted_rows(spark, tiny):
+    from starmart.plans.pipeline import Pipeline
+
+    star = Pipeline.from_folder(spark, tiny).star
+    joined = star.joined()
+    assert joined.columns == star.sales.columns
+    assert joined.exceptAll(star.sales).count() == 0
+    assert star.sales.exceptAll(joined).count() == 0
