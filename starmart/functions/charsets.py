@@ -45,13 +45,17 @@ def _translation(charset: str) -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
-def decode_single_byte(raw: Column, charset: str = "ISO-8859-2") -> Column:
-    """Decode binary ``raw`` in a single-byte charset; one character per byte."""
-    text = F.decode(raw, "ISO-8859-1")
+def decode_text(latin1: Column, charset: str = "ISO-8859-2") -> Column:
+    """Re-read text that was decoded as ISO-8859-1 in another single-byte charset."""
     source, target = _translation(charset)
     if not source:
-        return text
-    return F.translate(text, source, target)
+        return latin1
+    return F.translate(latin1, source, target)
+
+
+def decode_single_byte(raw: Column, charset: str = "ISO-8859-2") -> Column:
+    """Decode binary ``raw`` in a single-byte charset; one character per byte."""
+    return decode_text(F.decode(raw, "ISO-8859-1"), charset)
 
 
 def encode_single_byte(text: Column, charset: str = "ISO-8859-2") -> Column:

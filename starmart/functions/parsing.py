@@ -27,7 +27,8 @@ _DECIMAL = r"\A\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\z"
 
 def drop_trailing_cr(text: Column) -> Column:
     """Remove one carriage return at the very end (files written on Windows)."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)) \
+        .otherwise(text)
 
 
 def _unquote(field_text: Column) -> Column:

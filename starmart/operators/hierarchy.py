@@ -47,6 +47,7 @@ def flatten_chain(levels: list[Level], leaf_id: str, extra: dict[str, str] | Non
         F.col(root.key).alias("_key"), F.col(root.name).alias(root.output)
     )
     names = [root.output]
+    parent_table = root.table
     for position, level in enumerate(children):
         leaf = position == len(children) - 1
         cols = [F.col(level.key).alias("_child_key"), F.col(level.parent_key).alias("_key"),
@@ -54,7 +55,13 @@ def flatten_chain(levels: list[Level], leaf_id: str, extra: dict[str, str] | Non
         if leaf:
             cols += [F.col(src).alias(dst) for src, dst in (extra or {}).items()]
         child = level.table.select(*cols)
-        parents = broadcast_if_small(path) if leaf else path
+        # The upper levels are fixed master tables; the path of the leaf's
+        # parents has at most as many rows as the parent table (counted from
+        # Parquet footers), which proves or refutes that it is small.
+        parents = (
+            broadcast_if_small(path, known_max_rows=parent_table.count()) if leaf else path
+        )
+        parent_table = level.table
         path = child.join(parents, "_key").drop("_key").withColumnRenamed("_child_key", "_key")
         names.append(level.output)
     return path.select(

@@ -24,6 +24,8 @@ class Pipeline:
     """Every intermediate result of a load from one set of source tables."""
 
     sources: Sources
+    # A written copy of ``classified``; when set, the star is derived from it.
+    staged: DataFrame | None = None
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str) -> "Pipeline":
@@ -48,15 +50,22 @@ class Pipeline:
 
     @cached_property
     def shop_rows(self) -> int:
-        """Size of the shop lookup (a job over master data only)."""
-        return self.shops.count()
+        """Upper bound on the shop lookup: the rows of the shop table.
+
+        Counting a Parquet table reads only file footers, so this bound is
+        free, and the lookup can hold no more names than there are shops.
+        """
+        return self.sources.shopid.count()
 
     @cached_property
     def article_rows(self) -> int:
-        return self.articles.count()
+        """Upper bound on the article lookup: the rows of the article table."""
+        return self.sources.articleid.count()
 
     @cached_property
     def classified(self) -> DataFrame:
+        if self.staged is not None:
+            return self.staged
         return cleanse.classify(self.records, self.shops, self.articles,
                                 self.shop_rows, self.article_rows)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.charsets import decode_single_byte
+from starmart.functions.charsets import decode_single_byte, decode_text
 from starmart.functions.parsing import drop_trailing_cr, field, split_fields
 
 FEED_CHARSET = "ISO-8859-2"
@@ -18,13 +18,16 @@ FIELD_NAMES = ("date", "shop", "article", "units", "profit")
 
 
 def distinct_lines(feed_lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); ingested copies are identical.
-
-    This is the one shuffle of the whole feed. Line keys are nearly unique,
-    so it cannot be skewed, and copies in the same input split are dropped
-    before the exchange.
+    """One row per (file_name, line_no).
+
+    Rows sharing (file_name, line_no) are copies, identical in every column,
+    so a ``distinct`` over all columns keeps each line once. It groups by key
+    columns only, which runs as a code-generated hash aggregation and drops
+    copies within an input split before the exchange. This is the one
+    shuffle of the whole feed; line keys are nearly unique, so it cannot be
+    skewed by a hot shop or article.
     """
-    return feed_lines.dropDuplicates(["file_name", "line_no"])
+    return feed_lines.select("file_name", "line_no", "delivered_at", "raw").distinct()
 
 
 def decoded_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
@@ -32,25 +35,32 @@ def decoded_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
     return lines.withColumn("text", drop_trailing_cr(decode_single_byte(F.col("raw"), charset)))
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
+def scan_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
     """Flags records and splits them into fields; keeps every line.
 
     Adds ``is_record`` (not a header, not empty), ``field_count`` and the
     first five fields as text. Keeping non-records lets per-file reports
     count files that hold nothing but a header.
+
+    Separator and quote are ASCII and so the same byte in every candidate
+    charset: the line is split as ISO-8859-1 text (a plain byte-to-char
+    mapping) and only the five kept fields are translated to the feed's
+    charset, so trailing extra fields cost nothing.
     """
-    decoded = decoded_lines(lines)
-    is_record = (F.col("line_no") > 1) & (F.col("text") != "")
-    fields = F.when(is_record, split_fields(F.col("text")))
+    latin1 = drop_trailing_cr(decode_single_byte(F.col("raw"), "ISO-8859-1"))
+    is_record = (F.col("line_no") > 1) & (F.col("_latin1") != "")
+    fields = F.when(is_record, split_fields(F.col("_latin1")))
     return (
-        decoded.withColumn("is_record", is_record)
+        lines.withColumn("_latin1", latin1)
+        .withColumn("is_record", is_record)
         .withColumn("_fields", fields)
         .select(
             "file_name",
             "line_no",
             "delivered_at",
             "is_record",
-            *[field(F.col("_fields"), i).alias(name) for i, name in enumerate(FIELD_NAMES)],
+            *[decode_text(field(F.col("_fields"), i), charset).alias(name)
+              for i, name in enumerate(FIELD_NAMES)],
             F.size("_fields").cast("int").alias("field_count"),
         )
     )
