@@ -26,36 +26,39 @@ from starmart.model import HIERARCHIES, LOCATION, PRODUCT, TIME, Hierarchy
 MEASURES = ("profit", "units")
 
 
-def _sums(prefix: str = "") -> list[F.Column]:
-    return [F.sum(f"{prefix}{m}").alias(m) for m in MEASURES]
+def _sums(measures=MEASURES) -> list[F.Column]:
+    return [F.sum(m).alias(m) for m in measures]
 
 
 def rollup_view(sales: DataFrame, location: str, product: str, time: str,
-                ordered: bool = True) -> DataFrame:
+                ordered: bool = True, measures=MEASURES) -> DataFrame:
     """Profit and units at one level per hierarchy, with rollup subtotals.
 
     Columns: the three level columns (named after the levels), profit
-    (decimal 28,2), units (long), grouping_id. Ordered by the levels with
-    NULLs (subtotals) last when ``ordered``.
+    (decimal 28,2), units (long), grouping_id; further ``measures`` are
+    summed the same way. Ordered by the levels with NULLs (subtotals) last
+    when ``ordered``.
     """
     levels = [location, product, time]
     for hierarchy, level in zip(HIERARCHIES, levels):
         hierarchy.index(level)
-    detail = sales.groupBy(*levels).agg(*_sums())
+    detail = sales.groupBy(*levels).agg(*_sums(measures))
     subtotals = (
         detail.groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(*_sums(), F.grouping_id().alias("grouping_id"))
+        .agg(*_sums(measures), F.grouping_id().alias("grouping_id"))
     )
     total = detail.agg(
         *[F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in levels],
-        *_sums(),
+        *_sums(measures),
         F.lit(7).cast("long").alias("grouping_id"),
     )
+    extra = [m for m in measures if m not in MEASURES]
     result = subtotals.unionByName(total).select(
         *levels,
         F.col("profit").cast("decimal(28,2)").alias("profit"),
         F.col("units").cast("long").alias("units"),
         F.col("grouping_id").cast("int").alias("grouping_id"),
+        *extra,
     )
     if ordered:
         result = result.orderBy(*[F.col(c).asc_nulls_last() for c in levels], "grouping_id")

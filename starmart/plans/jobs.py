@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import schema
-from starmart.operators import audit, cleanse, cube, hierarchy, report
+from starmart.operators import audit, cleanse, cube, encoding, estimate, hierarchy, report, segments
 from starmart.operators.star import repeated_fact_triples, surrogate_key_report
 from starmart.plans import load
 from starmart.plans.pipeline import Pipeline
@@ -315,3 +315,51 @@ def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{work_dir(spark)}/starmart/roundtrip/{warehouse.new_version()}"
     load.write_version(_pipeline(spark, folder), target)
     return warehouse.read_table(spark, target, "fact_sales")
+
+
+# --- encoding --------------------------------------------------------------
+
+def encoding_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-ASCII byte of the feed with what it means per candidate charset."""
+    return encoding.encoding_profile(distinct_lines(read_sources(spark, folder).feed_lines))
+
+
+def encoding_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed file, byte-level signs of UTF-8 versus single-byte text."""
+    return encoding.encoding_by_file(distinct_lines(read_sources(spark, folder).feed_lines))
+
+
+# --- estimates and analytics -------------------------------------------------
+
+def approx_distinct_articles_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pipeline(spark, folder)
+    # Every state name comes from a row of the city table.
+    return estimate.approx_distinct_per(p.sales, "state", "article",
+                                        max_groups=p.sources.stadtid.count())
+
+
+def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimate.profit_quantiles(_pipeline(spark, folder).sales, "category")
+
+
+def approx_heavy_shops(spark: SparkSession, folder: str) -> DataFrame:
+    return estimate.heavy_hitters(_pipeline(spark, folder).sales, "shop", share=0.01)
+
+
+def sampled_rollup_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting view estimated from a 10% sample of sales."""
+    return estimate.sampled_rollup(_pipeline(spark, folder).sales, fraction=0.1)
+
+
+def shop_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops clustered by the mix of product categories they sell."""
+    p = _pipeline(spark, folder)
+    # Category names of the master table (a small, fixed table).
+    names = sorted(r.name for r in p.sources.productcategoryid.select("name").distinct().collect()
+                   if r.name is not None)
+    return segments.shop_segments(p.sales, names)
+
+
+def forecast_state_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Next quarter's units per city from its past quarters."""
+    return segments.forecast_next_quarter(_pipeline(spark, folder).sales, "state")
