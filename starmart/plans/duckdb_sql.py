@@ -10,7 +10,9 @@ lookups keep the member with the highest id per name.
 
 from __future__ import annotations
 
-from starmart.functions.charsets import high_half
+from starmart.functions.charsets import CHARSETS, high_half
+from starmart.model import HIERARCHIES
+from starmart.plans.jobs import SESSION_MOVES
 
 # ISO-8859-2 characters of the bytes 0xA0..0xFF in byte order (below 0xA0 the
 # charset agrees with the code points).
@@ -106,8 +108,15 @@ WITH lines AS (
 ), sales AS (
     SELECT land, region, state, shop, category, family, class, article, price, day,
            month(day)::INTEGER AS month, year(day)::INTEGER AS year,
-           quarter(day)::INTEGER AS quarter, units_value AS units, profit_value AS profit
+           quarter(day)::INTEGER AS quarter, units_value AS units, profit_value AS profit,
+           delivered_at
     FROM judged WHERE reject_reason IS NULL
+), dim_location AS (
+    SELECT DISTINCT land, region, state, shop FROM sales
+), dim_product AS (
+    SELECT DISTINCT category, family, class, price, article FROM sales
+), dim_time AS (
+    SELECT DISTINCT day FROM sales
 )
 """
 
@@ -301,6 +310,273 @@ FROM counted GROUP BY file_name
 """
 
 
+BUILD_DIM_TIME_SQL = RECORDS_CTE + """
+SELECT (year(day) * 10000 + month(day) * 100 + day(day))::BIGINT AS time_id, day,
+       month(day)::INTEGER AS month, year(day)::INTEGER AS year, quarter(day)::INTEGER AS quarter
+FROM dim_time
+"""
+
+# Keys are unique per member, so distinct keys equal rows.
+SURROGATE_KEYS_SQL = RECORDS_CTE + """
+SELECT 'location' AS dimension, count(*) AS rows, count(*) AS distinct_keys FROM dim_location
+UNION ALL SELECT 'product', count(*), count(*) FROM dim_product
+UNION ALL SELECT 'time', count(*), count(*) FROM dim_time
+"""
+
+_NOT_NULL = {
+    "dim_location": ("location_id", "land", "region", "state", "shop"),
+    "dim_product": ("product_id", "category", "family", "class", "price", "article"),
+    "dim_time": ("time_id", "day", "month", "year", "quarter"),
+    "fact_sales": ("product_id", "location_id", "time_id", "units", "profit"),
+}
+# Columns that are derived (keys, calendar parts) or always present in accepted sales.
+_NEVER_NULL = {"location_id", "product_id", "time_id", "day", "month", "year", "quarter",
+               "units", "profit"}
+
+
+def _not_null_counts() -> str:
+    parts = []
+    for table, columns in _NOT_NULL.items():
+        source = "sales" if table == "fact_sales" else table
+        for column in columns:
+            head = f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            if column in _NEVER_NULL:
+                parts.append(head + "0::BIGINT AS violations")
+            else:
+                parts.append(head + f"(count(*) FILTER (WHERE {column} IS NULL))::BIGINT "
+                                    f"AS violations FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _length_counts() -> str:
+    parts = []
+    for table, columns in (("dim_location", ("land", "region", "state", "shop")),
+                           ("dim_product", ("category", "family", "class", "article"))):
+        for column in columns:
+            parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+                         f"(count(*) FILTER (WHERE length({column}) > 255))::BIGINT AS violations "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_NOT_NULL_SQL = RECORDS_CTE + _not_null_counts()
+AUDIT_LENGTH_SQL = RECORDS_CTE + _length_counts()
+
+_REPEATED = "(SELECT count(*) FROM (SELECT 1 FROM sales GROUP BY shop, article, day " \
+            "HAVING count(*) > 1))"
+
+AUDIT_PRIMARY_KEY_SQL = RECORDS_CTE + f"""
+SELECT 'dim_location' AS table_name, 'location_id' AS key_columns, 'error' AS severity,
+       0::BIGINT AS violations
+UNION ALL SELECT 'dim_product', 'product_id', 'error', 0
+UNION ALL SELECT 'dim_time', 'time_id', 'error', 0
+UNION ALL SELECT 'fact_sales', 'product_id,location_id,time_id', 'warning', {_REPEATED}
+"""
+
+AUDIT_FOREIGN_KEY_SQL = """
+SELECT 'product_id' AS column_name, 'dim_product' AS dimension, 0::BIGINT AS violations
+UNION ALL SELECT 'location_id', 'dim_location', 0
+UNION ALL SELECT 'time_id', 'dim_time', 0
+"""
+
+_VIOLATIONS = RECORDS_CTE + f""", not_null AS ({_not_null_counts()}
+), too_long AS ({_length_counts()}
+), per_table AS (
+    SELECT table_name, sum(violations)::BIGINT AS violations
+    FROM (SELECT * FROM not_null UNION ALL SELECT * FROM too_long) GROUP BY table_name
+)
+"""
+
+LOAD_SUMMARY_SQL = _VIOLATIONS + """
+SELECT 'dim_location' AS table_name, (SELECT count(*) FROM dim_location) AS rows,
+       NULL::BIGINT AS units, NULL::DECIMAL(28, 2) AS profit,
+       (SELECT violations FROM per_table WHERE table_name = 'dim_location') AS violations
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product), NULL, NULL,
+       (SELECT violations FROM per_table WHERE table_name = 'dim_product')
+UNION ALL SELECT 'dim_time', (SELECT count(*) FROM dim_time), NULL, NULL,
+       (SELECT violations FROM per_table WHERE table_name = 'dim_time')
+UNION ALL SELECT 'fact_sales', count(*), sum(units)::BIGINT, sum(profit)::DECIMAL(28, 2),
+       (SELECT violations FROM per_table WHERE table_name = 'fact_sales') FROM sales
+UNION ALL SELECT 'rejects', count(*), NULL, NULL, NULL FROM judged WHERE reject_reason IS NOT NULL
+"""
+
+PUBLISH_RESULT_SQL = _VIOLATIONS + f"""
+SELECT sum(violations) = 0 AS published, sum(violations)::BIGINT AS violations,
+       {_REPEATED}::BIGINT AS warnings
+FROM per_table
+"""
+
+STREAM_LOAD_SUMMARY_SQL = RECORDS_CTE + """
+SELECT 'dim_location' AS table_name, count(*) AS rows, NULL::BIGINT AS units,
+       NULL::DECIMAL(28, 2) AS profit FROM dim_location
+UNION ALL SELECT 'dim_product', count(*), NULL, NULL FROM dim_product
+UNION ALL SELECT 'dim_time', count(*), NULL, NULL FROM dim_time
+UNION ALL SELECT 'fact_sales', count(*), sum(units)::BIGINT, sum(profit)::DECIMAL(28, 2) FROM sales
+UNION ALL SELECT 'rejects', count(*), NULL, NULL FROM judged WHERE reject_reason IS NOT NULL
+"""
+
+_UTC_DAY = "CAST(timezone('UTC', delivered_at) AS DATE)"
+
+REJECTS_BY_DELIVERY_DAY_SQL = RECORDS_CTE + f"""
+SELECT {_UTC_DAY} AS delivered_day, reject_reason, count(*) AS records
+FROM judged WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+DISTINCT_FEED_LINES_SQL = """
+SELECT DISTINCT file_name, line_no, delivered_at, raw FROM feed_lines
+"""
+
+LATE_SALES_BY_DAY_SQL = RECORDS_CTE + f"""
+SELECT day,
+       count(*) FILTER (WHERE date_diff('day', day, {_UTC_DAY}) <= 30) AS records,
+       coalesce(sum(units) FILTER (WHERE date_diff('day', day, {_UTC_DAY}) <= 30), 0)::BIGINT AS units,
+       count(*) FILTER (WHERE date_diff('day', day, {_UTC_DAY}) > 30) AS late_records,
+       coalesce(sum(units) FILTER (WHERE date_diff('day', day, {_UTC_DAY}) > 30), 0)::BIGINT AS late_units
+FROM sales GROUP BY day
+"""
+
+CROSSTAB_REPORT_SQL = RECORDS_CTE + f""", shown AS (SELECT {_SHOWN} AS names
+), grouped AS (
+    SELECT state, quarter, year, GROUPING(state, quarter, year) AS g,
+""" + ",\n".join(
+    f"           CASE WHEN len((SELECT names FROM shown)) > {i} THEN coalesce(sum(units) FILTER "
+    f"(WHERE article = (SELECT names FROM shown)[{i + 1}]), 0) END::BIGINT AS p{i}"
+    for i in range(10)
+) + """,
+           coalesce(sum(units) FILTER (WHERE list_contains((SELECT names FROM shown), article)), 0)::BIGINT
+               AS shown_total,
+           coalesce(sum(units), 0)::BIGINT AS total
+    FROM sales GROUP BY GROUPING SETS ((state, quarter, year), (state), ())
+)
+SELECT row_number() OVER (ORDER BY g = 7, state, g = 3, quarter, year)::INTEGER AS line,
+       CASE g WHEN 0 THEN state || ', Quarter ' || quarter || ', ' || year
+              WHEN 3 THEN 'Total' ELSE 'Table Total' END AS label,
+       p0, p1, p2, p3, p4, p5, p6, p7, p8, p9, shown_total, total
+FROM grouped ORDER BY line
+"""
+
+
+def _text_rollup(location: str, product: str, time: str, extra: str = "") -> str:
+    return f"""
+SELECT {extra}{location}::VARCHAR AS location, {product}::VARCHAR AS product,
+       {time}::VARCHAR AS time, sum(profit)::DECIMAL(28, 2) AS profit, sum(units)::BIGINT AS units,
+       GROUPING({location}, {product}, {time})::INTEGER AS grouping_id
+FROM sales GROUP BY ROLLUP ({location}, {product}, {time})"""
+
+
+def _session_views(moves) -> list[tuple[int, str, str, str]]:
+    levels = {h.name: list(h.levels) for h in HIERARCHIES}
+    at = {h.name: 0 for h in HIERARCHIES}
+    views = []
+    for step, (kind, hierarchy) in enumerate(moves, start=1):
+        top = len(levels[hierarchy]) - 1
+        at[hierarchy] = min(at[hierarchy] + 1, top) if kind == "drill" else max(at[hierarchy] - 1, 0)
+        views.append((step, *(levels[h][at[h]] for h in ("location", "product", "time"))))
+    return views
+
+
+def navigation_sql(moves) -> str:
+    """The views of a drill/roll session, one block per step."""
+    parts = [_text_rollup(l, p, t, f"{step} AS step, '{l}' AS location_level, "
+                                   f"'{p}' AS product_level, '{t}' AS time_level, ")
+             for step, l, p, t in _session_views(moves)]
+    return RECORDS_CTE + "\nUNION ALL".join(parts)
+
+
+def _all_views() -> str:
+    parts = []
+    loc, prod, tim = (h.levels for h in HIERARCHIES)
+    for l in loc:
+        for p in prod:
+            for t in tim:
+                parts.append(_text_rollup(l, p, t, f"'{l}' AS location_level, "
+                                                   f"'{p}' AS product_level, '{t}' AS time_level, "))
+    return RECORDS_CTE + "\nUNION ALL".join(parts)
+
+
+ALL_VIEWS_SQL = _all_views()
+
+# The flagship over a feed cut to its header lines: one grand-total row.
+ROLLUP_OVER_HEADERS_SQL = ROLLUP_LAND_CATEGORY_YEAR_SQL.replace(
+    "SELECT DISTINCT file_name, line_no, delivered_at, raw FROM feed_lines",
+    "SELECT DISTINCT file_name, line_no, delivered_at, raw FROM feed_lines WHERE line_no = 1", 1)
+NAVIGATION_SQL = navigation_sql(SESSION_MOVES)
+
+
+def _charset_rows() -> str:
+    rows = []
+    for charset in CHARSETS:
+        for offset, char in enumerate(high_half(charset)):
+            text = "NULL" if char is None else "'" + char.replace("'", "''") + "'"
+            rows.append(f"({0x80 + offset}, '{charset}', {text})")
+    return ",\n    ".join(rows)
+
+
+BYTE_PROFILE_SQL = f"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, raw FROM feed_lines),
+bytes AS (
+    SELECT file_name, line_no, ('0x' || substr(hex(raw), i * 2 + 1, 2))::INTEGER AS byte
+    FROM lines, range(0, octet_length(raw)) AS r(i)
+),
+counts AS (
+    SELECT byte, count(*) AS occurrences, count(DISTINCT (file_name, line_no)) AS lines
+    FROM bytes WHERE byte >= 128 GROUP BY byte
+),
+charset_table(byte, charset, decoded) AS (VALUES
+    {_charset_rows()}
+)
+SELECT c.byte::INTEGER AS byte, t.charset, c.occurrences, c.lines, t.decoded
+FROM counts c JOIN charset_table t ON c.byte = t.byte
+"""
+
+
+ORPHAN_MEMBERS_SQL = """
+WITH region_ok AS (SELECT regionid FROM regionid WHERE landid IN (SELECT landid FROM landid)),
+city_ok AS (SELECT stadtid FROM stadtid WHERE regionid IN (SELECT regionid FROM region_ok)),
+family_ok AS (SELECT productfamilyid FROM productfamilyid
+              WHERE productcategoryid IN (SELECT productcategoryid FROM productcategoryid)),
+group_ok AS (SELECT productgroupid FROM productgroupid
+             WHERE productfamilyid IN (SELECT productfamilyid FROM family_ok))
+SELECT 'regionid' AS table_name, regionid AS member_id, landid AS parent_id, name,
+       CASE WHEN landid IS NULL OR landid NOT IN (SELECT landid FROM landid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END AS reason
+FROM regionid WHERE regionid NOT IN (SELECT regionid FROM region_ok)
+UNION ALL
+SELECT 'stadtid', stadtid, regionid, name,
+       CASE WHEN regionid IS NULL OR regionid NOT IN (SELECT regionid FROM regionid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END
+FROM stadtid WHERE stadtid NOT IN (SELECT stadtid FROM city_ok)
+UNION ALL
+SELECT 'shopid', shopid, stadtid, name,
+       CASE WHEN stadtid IS NULL OR stadtid NOT IN (SELECT stadtid FROM stadtid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END
+FROM shopid WHERE stadtid IS NULL OR stadtid NOT IN (SELECT stadtid FROM city_ok)
+UNION ALL
+SELECT 'productfamilyid', productfamilyid, productcategoryid, name,
+       CASE WHEN productcategoryid IS NULL
+                 OR productcategoryid NOT IN (SELECT productcategoryid FROM productcategoryid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END
+FROM productfamilyid WHERE productfamilyid NOT IN (SELECT productfamilyid FROM family_ok)
+UNION ALL
+SELECT 'productgroupid', productgroupid, productfamilyid, name,
+       CASE WHEN productfamilyid IS NULL
+                 OR productfamilyid NOT IN (SELECT productfamilyid FROM productfamilyid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END
+FROM productgroupid WHERE productgroupid NOT IN (SELECT productgroupid FROM group_ok)
+UNION ALL
+SELECT 'articleid', articleid, productgroupid, name,
+       CASE WHEN productgroupid IS NULL
+                 OR productgroupid NOT IN (SELECT productgroupid FROM productgroupid)
+            THEN 'missing_parent' ELSE 'broken_ancestor' END
+FROM articleid WHERE productgroupid IS NULL OR productgroupid NOT IN (SELECT productgroupid FROM group_ok)
+"""
+
+# Shops holding at least one percent of all accepted sales, counted exactly.
+HEAVY_SHOPS_SQL = RECORDS_CTE + """
+SELECT shop, count(*) AS records FROM sales GROUP BY shop
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales)
+"""
+
 # Job (in starmart.plans.jobs) -> the statement that states its result.
 JOB_STATEMENTS = {
     "flatten_location": FLATTEN_LOCATION_SQL,
@@ -338,4 +614,19 @@ JOB_STATEMENTS = {
     "crosstab_margins": CROSSTAB_MARGINS_SQL,
     "pivot_articles": PIVOT_ARTICLES_SQL,
     "encoding_by_file": ENCODING_BY_FILE_SQL,
+    "build_dim_time": BUILD_DIM_TIME_SQL,
+    "surrogate_keys": SURROGATE_KEYS_SQL,
+    "audit_not_null": AUDIT_NOT_NULL_SQL,
+    "audit_length": AUDIT_LENGTH_SQL,
+    "audit_primary_key": AUDIT_PRIMARY_KEY_SQL,
+    "audit_foreign_key": AUDIT_FOREIGN_KEY_SQL,
+    "load_star": LOAD_SUMMARY_SQL,
+    "reload_after_stop": LOAD_SUMMARY_SQL,
+    "publish_star_version": PUBLISH_RESULT_SQL,
+    "crosstab_report": CROSSTAB_REPORT_SQL,
+    "cube_all_views": ALL_VIEWS_SQL,
+    "encoding_profile": BYTE_PROFILE_SQL,
+    "navigate_cube": NAVIGATION_SQL,
+    "orphan_hierarchy_members": ORPHAN_MEMBERS_SQL,
+    "approx_heavy_shops": HEAVY_SHOPS_SQL,
 }
