@@ -1,8 +1,9 @@
 """Cross table of units by city and quarter against articles, and its parts.
 
 The shown articles are the first ``n`` article names of the product
-dimension in code-point order (at most ``n`` names reach the driver). Cells
-are conditional sums keyed by article name, so a missing article is a 0 and
+dimension in code-point order, a table of at most ``n`` rows that is
+broadcast to the sales; nothing is collected to the driver. Cells are sums
+keyed by the article's column position, so a missing article is a 0 and
 never shifts other cells. The whole report is one pass over the sales:
 sums per (state, quarter, year) first, then subtotals from those sums.
 """
@@ -28,67 +29,76 @@ def first_articles(dim_product: DataFrame, n: int = SHOWN_COLUMNS) -> DataFrame:
 
 
 def shown_articles(dim_product: DataFrame, n: int = SHOWN_COLUMNS) -> list[str]:
-    """The first ``n`` article names, collected (bounded by ``n``)."""
-    rows = dim_product.select("article").distinct().orderBy("article").limit(n).collect()
-    return [r.article for r in rows]
+    """The first ``n`` article names as a list (at most ``n`` values reach the driver)."""
+    return [r.article for r in first_articles(dim_product, n).orderBy("position").collect()]
 
 
-def _cells(shown: list[str], width: int) -> list[F.Column]:
-    cells = []
-    for i in range(width):
-        if i < len(shown):
-            cells.append(F.sum(F.when(F.col("article") == shown[i], F.col("units")).otherwise(0))
-                         .cast("long").alias(f"p{i}"))
-        else:
-            cells.append(F.lit(None).cast("long").alias(f"p{i}"))
-    return cells
+def _tag(sales: DataFrame, shown: DataFrame) -> DataFrame:
+    """Sales with the column position of their article (NULL when not shown).
 
+    ``shown`` has at most ``SHOWN_COLUMNS`` rows by construction, so it is
+    broadcast; every sale keeps its row.
+    """
+    return sales.join(F.broadcast(shown.select("article", "position")), "article", "left")
 
-def _shown_total(shown: list[str]) -> F.Column:
-    in_shown = F.col("article").isin(shown) if shown else F.lit(False)
-    return F.sum(F.when(in_shown, F.col("units")).otherwise(0)).cast("long").alias("shown_total")
 
+def _position_sums(width: int) -> list[F.Column]:
+    return [F.sum(F.when(F.col("position") == i, F.col("units"))).alias(f"p{i}")
+            for i in range(width)]
 
-def pivot_articles(sales: DataFrame, shown: list[str], width: int = SHOWN_COLUMNS) -> DataFrame:
-    """state, quarter, year, p0..p{width-1}: units of each shown article per group."""
-    return sales.groupBy("state", "quarter", "year").agg(*_cells(shown, width))
 
+def _shown_total() -> F.Column:
+    return F.sum(F.when(F.col("position").isNotNull(), F.col("units"))).alias("shown_total")
+
+
+def _finish_cells(shown: DataFrame, width: int) -> list[F.Column]:
+    """p0..p{width-1}: 0 where the article has no units, NULL past the shown articles.
+
+    The number of shown articles is a scalar subquery over ``shown``.
+    """
+    count = shown.select(F.count("*")).scalar()
+    return [F.when(F.lit(i) < count, F.coalesce(F.col(f"p{i}"), F.lit(0))).cast("long").alias(f"p{i}")
+            for i in range(width)]
 
-def _row_sums(sales: DataFrame, shown: list[str], width: int) -> DataFrame:
-    """Cells, shown total and total per (state, quarter, year)."""
-    return sales.groupBy("state", "quarter", "year").agg(
-        *_cells(shown, width),
-        _shown_total(shown),
-        F.sum("units").cast("long").alias("total"),
-    )
+
+def pivot_articles(sales: DataFrame, shown: DataFrame, width: int = SHOWN_COLUMNS) -> DataFrame:
+    """state, quarter, year, p0..p{width-1}: units of each shown article per group."""
+    sums = _tag(sales, shown).groupBy("state", "quarter", "year").agg(*_position_sums(width))
+    return sums.select("state", "quarter", "year", *_finish_cells(shown, width))
 
 
 def _resum(cols: list[str]) -> list[F.Column]:
-    return [F.sum(c).cast("long").alias(c) for c in cols]
+    return [F.sum(c).alias(c) for c in cols]
 
 
-def crosstab(sales: DataFrame, shown: list[str], width: int = SHOWN_COLUMNS) -> DataFrame:
+def crosstab(sales: DataFrame, shown: DataFrame | None = None,
+             width: int = SHOWN_COLUMNS) -> DataFrame:
     """The full report: line, label, p0..p{width-1}, shown_total, total.
 
     Detail rows per (state, quarter, year) labelled ``<state>, Quarter <q>,
     <year>``; after each state's rows its ``Total``; ``Table Total`` last.
     Lines follow states in code-point order, then quarter, then year.
+
+    One pass over the sales: units per (state, quarter, year, article) first;
+    the shown articles (when not given: the first ``width`` articles of the
+    sales, which are the product dimension's articles) come from that
+    aggregate, and the rows, subtotals and table total are sums of it.
     """
-    value_cols = [f"p{i}" for i in range(width)] + ["shown_total", "total"]
-    rows = _row_sums(sales, shown, width)
+    cells = [f"p{i}" for i in range(width)]
+    per_article = units_by(sales, "state", "quarter", "year", "article")
+    if shown is None:
+        shown = first_articles(per_article, width)
+    rows = _tag(per_article, shown).groupBy("state", "quarter", "year").agg(
+        *_position_sums(width), _shown_total(), F.sum("units").alias("total"),
+    )
+    sums = cells + ["shown_total", "total"]
     grouped = rows.groupingSets([["state", "quarter", "year"], ["state"]], "state", "quarter", "year") \
-        .agg(*_resum(value_cols), F.grouping_id().alias("_gid"))
-    def table_value(c: str) -> F.Column:
-        # Columns without an article stay NULL; the others are 0 over no sales.
-        if c.startswith("p") and int(c[1:]) >= len(shown):
-            return F.lit(None).cast("long").alias(c)
-        return F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-
+        .agg(*_resum(sums), F.grouping_id().alias("_gid"))
     table_total = rows.agg(
         F.lit(None).cast("string").alias("state"),
         F.lit(None).cast("int").alias("quarter"),
         F.lit(None).cast("int").alias("year"),
-        *[table_value(c) for c in value_cols],
+        *_resum(sums),
         F.lit(7).cast("long").alias("_gid"),
     )
     report = grouped.unionByName(table_total)
@@ -97,31 +107,32 @@ def crosstab(sales: DataFrame, shown: list[str], width: int = SHOWN_COLUMNS) ->
         .when(F.col("_gid") == 3, F.lit("Total"))
         .otherwise(F.lit("Table Total"))
     )
-    # The report has one row per (state, quarter, year) plus one per state;
-    # numbering it is a window over the report, not over the sales.
-    order = [
-        F.col("_gid") == 7,
-        F.col("state"),
-        F.col("_gid") == 3,
-        F.col("quarter"),
-        F.col("year"),
-    ]
+    # The report has one row per (state, quarter, year) plus one per state, a
+    # size set by the master data; numbering it is a window over the report,
+    # not over the sales.
+    order = [F.col("_gid") == 7, F.col("state"), F.col("_gid") == 3, F.col("quarter"), F.col("year")]
     line = F.row_number().over(Window.orderBy(*order))
-    return report.select(line.cast("int").alias("line"), label.alias("label"), *value_cols) \
-        .orderBy("line")
+    return report.select(
+        line.cast("int").alias("line"), label.alias("label"), *_finish_cells(shown, width),
+        F.coalesce("shown_total", F.lit(0)).cast("long").alias("shown_total"),
+        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+    ).orderBy("line")
 
 
-def crosstab_margins(sales: DataFrame, shown: list[str]) -> DataFrame:
+def crosstab_margins(sales: DataFrame, shown: DataFrame) -> DataFrame:
     """state, total, shown_total per state, plus the table row (state NULL)."""
-    per_state = sales.groupBy("state").agg(
-        F.sum("units").cast("long").alias("total"), _shown_total(shown)
+    per_state = _tag(sales, shown).groupBy("state").agg(
+        F.sum("units").alias("total"), _shown_total()
     )
     table = per_state.agg(
-        F.lit(None).cast("string").alias("state"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.sum("shown_total"), F.lit(0)).cast("long").alias("shown_total"),
+        F.lit(None).cast("string").alias("state"), F.sum("total").alias("total"),
+        F.sum("shown_total").alias("shown_total"),
+    )
+    return per_state.unionByName(table).select(
+        "state",
+        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+        F.coalesce("shown_total", F.lit(0)).cast("long").alias("shown_total"),
     )
-    return per_state.unionByName(table)
 
 
 def units_by(sales: DataFrame, *keys: str) -> DataFrame:

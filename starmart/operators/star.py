@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import location_key, product_key, time_key
-from starmart.model import DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_SALES, SALE_COLUMNS
+from starmart.model import FACT_SALES, SALE_COLUMNS
 from starmart.session import CALENDAR_DAYS, TIME_BROADCAST_MAX_ROWS, broadcast_if_small
 
 
@@ -178,9 +178,3 @@ def repeated_fact_triples(sales: DataFrame) -> DataFrame:
         .where(F.col("rows") >= 2)
     )
 
-
-__all__ = [
-    "DIM_LOCATION", "DIM_PRODUCT", "DIM_TIME", "FACT_SALES", "Star", "build_star",
-    "build_dim_location", "build_dim_product", "build_dim_time", "build_fact", "star_join",
-    "surrogate_key_report", "repeated_fact_triples",
-]

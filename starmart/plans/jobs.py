@@ -221,7 +221,7 @@ def distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _crosstab_inputs(spark: SparkSession, folder: str):
     p = _pipeline(spark, folder)
-    return p.sales, report.shown_articles(p.star.dim_product)
+    return p.sales, report.first_articles(p.star.dim_product)
 
 
 def crosstab_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,16 +65,3 @@ def scan_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
         )
     )
 
-
-def scan_records(feed_lines: DataFrame) -> DataFrame:
-    """The CSV records of the feed: five text fields by position.
-
-    Columns: file_name, line_no, delivered_at, date, shop, article, units,
-    profit, field_count. Fields are kept exactly as read; missing ones are
-    NULL and fields after the fifth are dropped.
-    """
-    return (
-        scan_lines(distinct_lines(feed_lines))
-        .where("is_record")
-        .drop("is_record")
-    )

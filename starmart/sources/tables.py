@@ -28,9 +28,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-LOCATION_TABLES = ("landid", "regionid", "stadtid", "shopid")
-PRODUCT_TABLES = ("productcategoryid", "productfamilyid", "productgroupid", "articleid")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema (never inferred)."""

@@ -100,7 +100,7 @@ def test_crosstab_matches_model(spark, odd_case):
     _, sales, pipeline = odd_case
     shown = report.shown_articles(pipeline.star.dim_product)
     assert shown == sorted({s["article"] for s in sales})[:10]
-    rows = report.crosstab(pipeline.sales, shown).collect()
+    rows = report.crosstab(pipeline.sales, report.first_articles(pipeline.star.dim_product)).collect()
     model = _crosstab_model(sales, shown)
     assert [r.line for r in rows] == list(range(1, len(rows) + 1))
     states = sorted({s["state"] for s in sales})
@@ -124,7 +124,8 @@ def test_margins_and_slices(spark, odd_case):
     folder, sales, pipeline = odd_case
     shown = report.shown_articles(pipeline.star.dim_product)
     margins = {r.state: (r.total, r.shown_total)
-               for r in report.crosstab_margins(pipeline.sales, shown).collect()}
+               for r in report.crosstab_margins(pipeline.sales,
+                                                report.first_articles(pipeline.star.dim_product)).collect()}
     model = _crosstab_model(sales, shown)
     assert margins[None] == (model[()]["total"], sum(model[()][a] for a in shown))
     first_state = min(s["state"] for s in sales)
@@ -159,8 +160,11 @@ def test_empty_sales_roll_up_to_one_total(spark, odd_case):
     assert [tuple(r) for r in rows] == [(None, None, None, None, None, 7)]
     views = cube.all_views(empty)
     assert views.count() == 64
-    table = report.crosstab(empty, []).collect()
+    no_articles = report.first_articles(pipeline.star.dim_product.where(F.lit(False)))
+    table = report.crosstab(empty, no_articles).collect()
     assert [r.label for r in table] == ["Table Total"]
+    assert [table[0][f"p{i}"] for i in range(10)] == [None] * 10
+    assert (table[0].shown_total, table[0].total) == (0, 0)
 
 
 def test_sampled_rollup_is_close(spark, odd_case):
