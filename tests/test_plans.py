@@ -41,3 +41,24 @@ def test_lookup_scans_read_only_needed_columns(spark):
     assert article_scan and all("preis" in line or "ReadSchema" not in line for line in article_scan)
     shop_scan = [line for line in plan.split("\n") if "shopid.parquet" in line]
     assert shop_scan
+
+
+def test_large_lookups_fall_back_to_shuffle_joins(spark):
+    """Past the broadcast limit the same results come from shuffle joins."""
+    folder = f"{data_root()}/odd"
+    expected = sorted(map(tuple, jobs.reject_summary(spark, folder).collect()))
+    expected_rollup = sorted(map(tuple, jobs.rollup_sales(spark, folder).collect()),
+                             key=lambda r: tuple((v is None, str(v)) for v in r))
+    spark.conf.set("starmart.broadcast.maxRows", "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.reject_summary(spark, folder)
+        plan = _executed(df)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert sorted(map(tuple, df.collect())) == expected
+        rollup = sorted(map(tuple, jobs.rollup_sales(spark, folder).collect()),
+                        key=lambda r: tuple((v is None, str(v)) for v in r))
+        assert rollup == expected_rollup
+    finally:
+        spark.conf.unset("starmart.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
