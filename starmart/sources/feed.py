@@ -7,7 +7,7 @@ once. Line 1 of each file is its header and empty lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.charsets import decode_single_byte, decode_text
@@ -65,3 +65,28 @@ def scan_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
         )
     )
 
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files as ``feed_lines`` rows: file_name, line_no, delivered_at, raw.
+
+    Files are read as bytes, so any charset survives; lines are split on
+    ``\\n`` through an ISO-8859-1 round trip, which maps bytes one to one.
+    ``delivered_at`` is the file's modification time. Each file is read by
+    one task (line numbers need the whole file); the files of a delivery are
+    spread over the cluster.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    # A final newline ends the last line rather than starting an empty one.
+    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    lines = files.select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.posexplode(F.split(body, "\n", -1)).alias("position", "line"),
+    )
+    return lines.select(
+        "file_name",
+        (F.col("position") + 1).cast("long").alias("line_no"),
+        "delivered_at",
+        F.encode(F.col("line"), "ISO-8859-1").alias("raw"),
+    )
