@@ -44,36 +44,44 @@ def shop_segments(sales: DataFrame, categories: list[str], k: int = 4,
 def forecast_next_quarter(sales: DataFrame, group: str = "state") -> DataFrame:
     """``group``, year, quarter, forecast_units, history_quarters, last_units.
 
-    Per group, units per calendar quarter form a series over quarter index
-    t = 4 * year + quarter - 1. The forecast for the quarter after the last
-    one in the data is the least-squares trend at that index times the
-    group's seasonal index for that quarter (its mean units in that quarter
-    over its mean units in all quarters). Groups with a single quarter
-    repeat it. All of it is built-in aggregates; no group is collected.
+    Per group, units per calendar quarter form a series over the quarter
+    index t = 4 * year + quarter - 1, modelled as a linear trend plus a fixed
+    effect per calendar quarter. The trend's slope is fitted on deviations
+    from each quarter's own means (so seasonality does not bend it); the
+    forecast for the quarter after the last one in the data is that
+    quarter's mean units plus the slope times its distance from that
+    quarter's mean index. A group without history in that quarter uses its
+    overall means; a group with one point per quarter falls back to the
+    plain trend, and one with a single point repeats it. All of it is
+    built-in aggregates over per-group quarterly sums, in one plan.
     """
     quarterly = sales.groupBy(group, "year", "quarter").agg(F.sum("units").alias("units"))
     indexed = quarterly.withColumn("t", F.col("year") * 4 + F.col("quarter") - 1)
-    # The quarter to forecast is one scalar for all groups.
-    target_t = indexed.agg(F.max("t")).first()[0]
-    target_t = 0 if target_t is None else target_t + 1
-    fit = indexed.groupBy(group).agg(
-        F.regr_slope("units", "t").alias("slope"),
-        F.regr_intercept("units", "t").alias("intercept"),
-        F.avg("units").alias("mean_units"),
+    # The quarter to forecast is one value for all groups: a scalar subquery.
+    target = indexed.agg(F.coalesce(F.max("t") + 1, F.lit(0))).scalar()
+    quarter = (target % 4 + 1).cast("int")
+    per_quarter = indexed.groupBy(group, "quarter").agg(
+        F.avg("t").alias("t_q"), F.avg("units").alias("y_q")
+    )
+    centred = indexed.join(per_quarter, [group, "quarter"])
+    fit = centred.groupBy(group).agg(
+        F.regr_slope(F.col("units") - F.col("y_q"), F.col("t") - F.col("t_q")).alias("seasonal_slope"),
+        F.regr_slope("units", "t").alias("plain_slope"),
+        F.avg("units").alias("y_all"),
+        F.avg("t").alias("t_all"),
         F.count("*").alias("history_quarters"),
         F.max_by("units", "t").alias("last_units"),
     )
-    seasonal = indexed.groupBy(group, "quarter").agg(F.avg("units").alias("quarter_mean"))
-    quarter = target_t % 4 + 1
-    joined = fit.join(seasonal.where(F.col("quarter") == quarter).drop("quarter"), group, "left")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.lit(target_t), F.col("last_units"))
-    index = F.coalesce(F.try_divide(F.col("quarter_mean"), F.col("mean_units")), F.lit(1.0))
+    same_quarter = per_quarter.where(F.col("quarter") == quarter).drop("quarter")
+    joined = fit.join(same_quarter, group, "left")
+    slope = F.coalesce("seasonal_slope", "plain_slope", F.lit(0.0))
+    forecast = F.when(F.col("y_q").isNotNull(), F.col("y_q") + slope * (target - F.col("t_q"))) \
+        .otherwise(F.col("y_all") + slope * (target - F.col("t_all")))
     return joined.select(
         group,
-        F.lit(target_t // 4).cast("int").alias("year"),
-        F.lit(quarter).cast("int").alias("quarter"),
-        F.round(F.greatest(trend * index, F.lit(0.0)), 1).alias("forecast_units"),
+        F.floor(target / 4).cast("int").alias("year"),
+        quarter.alias("quarter"),
+        F.round(F.greatest(forecast, F.lit(0.0)), 1).alias("forecast_units"),
         "history_quarters",
         F.col("last_units").cast("long").alias("last_units"),
     )
-

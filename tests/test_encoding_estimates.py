@@ -123,3 +123,33 @@ def test_forecast_and_segments_cover_every_member(spark, sales):
     segments = jobs.shop_segments(spark, folder).collect()
     assert {r.shop for r in segments} == {s["shop"] for s in sales}
     assert all(0 <= r.segment < 4 and 0 < r.top_share <= 1 for r in segments)
+
+
+def test_forecast_recovers_a_seasonal_series(spark):
+    from starmart.operators.segments import forecast_next_quarter
+
+    # Made-up quarterly units: a flat level times a fixed seasonal pattern,
+    # two full years; the quarter after them is held out and known.
+    season = {1: 80, 2: 100, 3: 120, 4: 100}
+    rows = [("Flat", year, q, units) for year in (2016, 2017) for q, units in season.items()]
+    rows += [("Rising", 2016 + (t // 4), t % 4 + 1, 100 + 10 * t) for t in range(8)]
+    sales = spark.createDataFrame(rows, "state string, year int, quarter int, units int")
+    got = {r.state: r for r in forecast_next_quarter(sales).collect()}
+    assert (got["Flat"].year, got["Flat"].quarter) == (2018, 1)
+    assert got["Flat"].forecast_units == season[1]
+    assert got["Rising"].forecast_units == 100 + 10 * 8
+    assert got["Rising"].history_quarters == 8
+
+
+def test_segments_separate_distinct_mixes(spark):
+    from starmart.operators.segments import shop_segments
+
+    # Made-up shops: three sell only audio, three only video.
+    rows = [(f"A{i}", "Audio") for i in range(3) for _ in range(5)]
+    rows += [(f"V{i}", "Video") for i in range(3) for _ in range(5)]
+    sales = spark.createDataFrame(rows, "shop string, category string")
+    got = {r.shop: r for r in shop_segments(sales, ["Audio", "Video"], k=2).collect()}
+    assert len({got[f"A{i}"].segment for i in range(3)}) == 1
+    assert len({got[f"V{i}"].segment for i in range(3)}) == 1
+    assert got["A0"].segment != got["V0"].segment
+    assert got["A0"].top_category == "Audio" and got["A0"].top_share == 1.0
