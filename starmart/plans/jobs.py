@@ -117,18 +117,22 @@ def feed_file_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- star ------------------------------------------------------------------
 
 def build_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per day with accepted sales: time_id (yyyymmdd), day, month, year, quarter."""
     return _pipeline(spark, folder).star.dim_time
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (land, region, state, shop) with accepted sales, keyed by a hash."""
     return _pipeline(spark, folder).star.dim_location
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (category, family, class, price, article) with accepted sales."""
     return _pipeline(spark, folder).star.dim_product
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per accepted sale: its three dimension keys, units and profit."""
     return _pipeline(spark, folder).star.fact_sales
 
 
@@ -157,6 +161,7 @@ def repeated_triples(spark: SparkSession, folder: str) -> DataFrame:
 # --- cube ------------------------------------------------------------------
 
 def rollup_at(spark: SparkSession, folder: str, location: str, product: str, time: str) -> DataFrame:
+    """Profit and units at the given levels with rollup subtotals."""
     return cube.rollup_view(_pipeline(spark, folder).sales, location, product, time)
 
 
@@ -166,22 +171,27 @@ def rollup_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The middle of the cube: city, family and quarter with subtotals."""
     return rollup_at(spark, folder, "state", "family", "quarter")
 
 
 def rollup_finest(spark: SparkSession, folder: str) -> DataFrame:
+    """The finest view: shop, article and day with subtotals."""
     return rollup_at(spark, folder, "shop", "article", "day")
 
 
 def drill_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting view drilled once on location: region, category, year."""
     return cube.CubeView().drill_down("location").to_df(_pipeline(spark, folder).sales)
 
 
 def drill_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting view drilled once on product: land, family, year."""
     return cube.CubeView().drill_down("product").to_df(_pipeline(spark, folder).sales)
 
 
 def drill_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting view drilled once on time: land, category, quarter."""
     return cube.CubeView().drill_down("time").to_df(_pipeline(spark, folder).sales)
 
 
@@ -212,10 +222,12 @@ def cube_all_views(spark: SparkSession, folder: str) -> DataFrame:
 # --- cross table -----------------------------------------------------------
 
 def first_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross table's legend: the first ten article names and their columns."""
     return report.first_articles(_pipeline(spark, folder).star.dim_product)
 
 
 def distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article names loaded into the product dimension."""
     return _pipeline(spark, folder).star.dim_product.select("article").distinct()
 
 
@@ -225,42 +237,51 @@ def _crosstab_inputs(spark: SparkSession, folder: str):
 
 
 def crosstab_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full cross table of units by city and quarter against the first ten articles."""
     sales, shown = _crosstab_inputs(spark, folder)
     return report.crosstab(sales, shown)
 
 
 def crosstab_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's total and the table total, over all and over the shown articles."""
     sales, shown = _crosstab_inputs(spark, folder)
     return report.crosstab_margins(sales, shown)
 
 
 def pivot_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of the first ten articles as columns, per city, quarter and year."""
     sales, shown = _crosstab_inputs(spark, folder)
     return report.pivot_articles(sales, shown)
 
 
 def units_by_state_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per city, quarter and year over all articles."""
     return report.units_by(_pipeline(spark, folder).sales, "state", "quarter", "year")
 
 
 def units_by_state_quarter_article(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per city, quarter, year and article."""
     return report.units_by(_pipeline(spark, folder).sales, "state", "quarter", "year", "article")
 
 
 def units_by_state_article(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per city and article."""
     return report.units_by(_pipeline(spark, folder).sales, "state", "article")
 
 
 def units_by_article(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per article over everything."""
     return report.units_by(_pipeline(spark, folder).sales, "article")
 
 
 def state_article_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per article in the first city by name."""
     p = _pipeline(spark, folder)
     return report.first_state_slice(p.sales, p.star.dim_location)
 
 
 def top_articles_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The three articles with the most units in each city."""
     return report.top_articles(_pipeline(spark, folder).sales)
 
 
@@ -273,18 +294,22 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts for every column of the star's four tables."""
     return audit.audit_not_null(_pipeline(spark, folder).star.tables())
 
 
 def audit_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Names longer than 255 characters per dimension column."""
     return audit.audit_length(_pipeline(spark, folder).star.tables())
 
 
 def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or NULL keys per star table; repeated fact triples only warn."""
     return audit.audit_primary_key(_pipeline(spark, folder).star.tables())
 
 
 def audit_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys that point at no dimension row, per key column."""
     return audit.audit_foreign_key(_pipeline(spark, folder).star.tables())
 
 
@@ -332,6 +357,7 @@ def encoding_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # --- estimates and analytics -------------------------------------------------
 
 def approx_distinct_articles_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct articles sold per city: a sketch, exact for small counts."""
     p = _pipeline(spark, folder)
     # Every state name comes from a row of the city table.
     return estimate.approx_distinct_per(p.sales, "state", "article",
@@ -339,10 +365,12 @@ def approx_distinct_articles_per_state(spark: SparkSession, folder: str) -> Data
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of profit per sale in each category."""
     return estimate.profit_quantiles(_pipeline(spark, folder).sales, "category")
 
 
 def approx_heavy_shops(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops holding at least one percent of all accepted sales."""
     return estimate.heavy_hitters(_pipeline(spark, folder).sales, "shop", share=0.01)
 
 
