@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import quality_compression, quality_rules
+from starmart.llm import packing, quality_compression, quality_rules, sharding
 from starmart.llm.tables import id_remainder, read_table, stage
 
 
@@ -29,3 +31,31 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     measured = stage(quality_rules.measure(documents).drop("text"), "measured")
     cutoffs = quality_rules.fit_cutoffs(measured, read_table(spark, folder, "labels"))
     return quality_rules.judge(measured, cutoffs).drop("lang")
+
+
+def tokenizer_file() -> str:
+    """The tokenizer for sequence packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in a training sequence for every piece of every document."""
+    documents = read_table(spark, folder, "documents")
+    return packing.pack(stage(packing.tokenize_pieces(documents, tokenizer_file()), "pieces"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, and each document's slot in its shard."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    sharded = sharding.assign_shards(
+        documents, sharding.text_key(F.col("text"), F.col("doc_id")), size)
+    return sharded.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
