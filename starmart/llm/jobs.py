@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import packing, quality_compression, quality_rules, sharding
+from starmart.llm import decontaminate, packing, quality_compression, quality_rules, sharding, simhash
 from starmart.llm.tables import id_remainder, read_table, stage
 
 
@@ -59,3 +59,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark's test items, and in which."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    matched = decontaminate.match_benchmark(documents, read_table(spark, folder, "benchmark"))
+    return matched.withColumn("n_hit", decontaminate.n_hit()).select(
+        "doc_id", "n_words", "n_hit",
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
+        decontaminate.contaminated(F.col("n_hit")).alias("contaminated"),
+    )
