@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, packing, quality_compression, quality_rules, sharding, simhash
-from starmart.llm.tables import id_remainder, read_table, stage
+from starmart.llm import decontaminate, packing, quality_compression, quality_rules, sharding, simhash, warc
+from starmart.llm.tables import id_remainder, read_table, stage, work_folder
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +78,17 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         decontaminate.contaminated(F.col("n_hit")).alias("contaminated"),
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report what the archives hold."""
+    archives = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives,
+                        datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_archives(spark, archives).where("problem is null").select(
+        warc.page_of(F.col("record_id")).alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"),
+    )
