@@ -1,3 +1,64 @@
-"""Corpus preparation in stages, from raw documents to packed sequences."""
+"""Corpus preparation in stages, from raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes a session, the documents that the stage before kept, and the
+folder of tables (labels, benchmark), and returns a DataFrame. ``run`` applies
+them in turn, with a written table between any two, so a lost executor never
+costs more than its own stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.llm import decontaminate, packing, quality_compression, quality_rules, simhash
+from starmart.llm.jobs import tokenizer_file
+from starmart.llm.tables import quoted, read_table, stage, unused_name
+
+
+def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the base rules or a proven cutoff."""
+    measured = quality_rules.measure(docs)
+    cutoffs = stage(quality_rules.fit_cutoffs(measured, read_table(spark, sf_dir, "labels")), "cutoffs")
+    return quality_rules.judge(measured, cutoffs).where("kept").select(*map(quoted, docs.columns))
+
+
+def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the compression classifier scores below one half."""
+    model = quality_compression.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
+    return quality_compression.score_quality(docs, model).where("score >= 0.5").select(*map(quoted, docs.columns))
+
+
+def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group."""
+    groups = simhash.near_duplicates(docs)
+    own = unused_name(docs, "_kept_id")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(kept, docs["doc_id"] == kept[own], "left_semi")
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop contaminated documents and cut lesser benchmark passages from the others."""
+    return decontaminate.remove_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every document's tokens a place in a training sequence."""
+    return packing.pack(stage(packing.tokenize_pieces(docs, tokenizer_file()), "pieces"))
+
+
+STAGES = [
+    ("quality rules", keep_by_rules),
+    ("quality classifier", keep_by_classifier),
+    ("near duplicates", keep_one_of_group),
+    ("benchmark decontamination", drop_benchmark),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents of the folder; the last one's result."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, function in STAGES:
+        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -8,7 +8,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, packing, quality_compression, quality_rules, sharding, simhash, warc
+from starmart.llm import (
+    decontaminate,
+    language_id,
+    packing,
+    quality_compression,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
 from starmart.llm.tables import id_remainder, read_table, stage, work_folder
 
 
@@ -92,3 +102,23 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, with a quarter of the ids held out of the fit."""
+    documents = read_table(spark, folder, "documents")
+    held_out = id_remainder("doc_id", 4) == 2
+    model = language_id.fit_on_documents(documents.where(~held_out))
+    predicted = language_id.predict_language(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def count_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of the documents, committed as the first batch of a new store."""
+    ranks = [os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+             for name in ("byte_bpe_50k", "byte_bpe_multi_50k")]
+    store = work_folder(spark, "token-totals")
+    token_counts.open_store(spark, store)
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), ranks)
+    token_counts.commit_batch(token_counts.inserts(counts), store, "documents")
+    return token_counts.totals(spark, store)
