@@ -18,8 +18,8 @@ from starmart.llm.tables import quoted, read_table, stage, unused_name
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or a proven cutoff."""
-    measured = quality_rules.measure(docs)
-    cutoffs = stage(quality_rules.fit_cutoffs(measured, read_table(spark, sf_dir, "labels")), "cutoffs")
+    measured = stage(quality_rules.measure(docs), "measured")
+    cutoffs = quality_rules.fit_cutoffs(measured, read_table(spark, sf_dir, "labels"))
     return quality_rules.judge(measured, cutoffs).where("kept").select(*map(quoted, docs.columns))
 
 
@@ -30,11 +30,16 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows that repeat a doc_id are one document and leave one row.
+    """
     groups = simhash.near_duplicates(docs)
     own = unused_name(docs, "_kept_id")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[own], "left_semi")
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(own)).count()
+    kept = docs.join(first, docs["doc_id"] == first[own], "left_semi")
+    repeated = first.where("count > 1").limit(1).count()
+    return kept.dropDuplicates(["doc_id"]) if repeated else kept
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
                 error: float = ERROR) -> DataFrame:
     """The strictest proven cutoff of every rule: stratum and one column per rate.
 
-    ``measured`` has doc_id, lang and ``MEASURES``; ``labels`` has doc_id and
+    ``measured`` has doc_id, lang and ``MEASURES`` and should be a written table,
+    or every rule would measure the texts again; ``labels`` has doc_id and
     quality. A null cutoff means that no cutoff is proven safe. Strata without
     good labels have no row. The allowed error is divided by the number of
     tests: strata times cutoffs.
