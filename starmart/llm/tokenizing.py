@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 # Pieces remembered by one worker process, about 150 bytes each. Long ones are
 # encoded each time, so the memory is bounded whatever the texts hold.
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 100_000
 LONGEST_REMEMBERED = 64
 # Printable ASCII and the precomposed Latin letters and signs.
 PLAIN_LATIN = re.compile("[\n!-~¡-ɏ]+")
