@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, packing, quality_compression, quality_rules, simhash
 from starmart.llm.jobs import tokenizer_file
-from starmart.llm.tables import quoted, read_table, stage, unused_name
+from starmart.llm.tables import read_table, shield, stage, unshield, unused_name
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or a proven cutoff."""
-    measured = stage(quality_rules.measure(docs), "measured")
+    measured = stage(quality_rules.measure(shield(docs, ["doc_id", "text", "lang"])), "measured")
     cutoffs = quality_rules.fit_cutoffs(measured, read_table(spark, sf_dir, "labels"))
-    return quality_rules.judge(measured, cutoffs).where("kept").select(*map(quoted, docs.columns))
+    return unshield(quality_rules.judge(measured, cutoffs).where("kept"), docs.columns)
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier scores below one half."""
     model = quality_compression.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return quality_compression.score_quality(docs, model).where("score >= 0.5").select(*map(quoted, docs.columns))
+    scored = quality_compression.score_quality(shield(docs, ["doc_id", "text"]), model)
+    return unshield(scored.where("score >= 0.5"), docs.columns)
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import append_columns, quoted, stage, unused_name, utf8_values
+from starmart.llm.tables import append_columns, shield, stage, unshield, utf8_values
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in so many is hit.
@@ -231,8 +231,8 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     The columns stay as they are; only ``text`` changes, and only where it holds
     a passage of a test item.
     """
-    matched = match_benchmark(documents, benchmark).where(~contaminated(n_hit()))
-    whole = unused_name(matched, "_whole")
+    matched = match_benchmark(shield(documents, ["text"]), benchmark).where(~contaminated(n_hit()))
+    whole = "_whole"
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         spans = batch.column("hit_spans").to_pylist()
@@ -242,4 +242,4 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                           zip(utf8_values(batch, whole), spans, strict=True)], pa.binary()).cast(pa.string())]
 
     cut = append_columns(matched.withColumnRenamed("text", whole), "text string", compute)
-    return cut.select(*[quoted(c) for c in documents.columns])
+    return unshield(cut, documents.columns)

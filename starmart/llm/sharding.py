@@ -72,7 +72,8 @@ def measure_ranges(keys: DataFrame, splitters: np.ndarray) -> pd.DataFrame:
     found = (keys.groupBy(range_of(F.col("key"), splitters).alias("range"))
              .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"),
                   F.min("key").alias("low"), F.max("key").alias("high")).collect())
-    return pd.DataFrame(found, columns=["range", "bytes", "rows", "low", "high"]).sort_values("range")
+    return pd.DataFrame(found, columns=["range", "bytes", "rows", "low", "high"],
+                        dtype="int64").sort_values("range")
 
 
 def find_ranges(keys: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFrame]:

@@ -52,6 +52,24 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def shield(df: DataFrame, used: Sequence[str]) -> DataFrame:
+    """``df`` with all but the ``used`` columns packed into ``_others``.
+
+    Steps that add columns of their own then cannot clash with them.
+    """
+    others = [quoted(c) for c in df.columns if c not in used]
+    return df.select(*[quoted(c) for c in df.columns if c in used],
+                     F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("_others"))
+
+
+def unshield(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The original ``columns`` of a shielded table, in their order."""
+    outside = [c for c in df.columns if c in columns]
+    inside = df.schema["_others"].dataType.fieldNames()
+    return df.select(*[F.col("_others").getField(c).alias(c) if c in inside else quoted(c)
+                       for c in columns if c in inside or c in outside])
+
+
 def append_columns(df: DataFrame, added: str,
                    compute: Callable[[pa.RecordBatch], Sequence[pa.Array]]) -> DataFrame:
     """``df`` with further columns that ``compute`` derives from Arrow batches.
@@ -60,6 +78,9 @@ def append_columns(df: DataFrame, added: str,
     """
     new = T._parse_datatype_string(added)
     df = without(df, new.fieldNames())
+    result = df.columns + new.fieldNames()
+    # Spark resolves dots in names as field access here, so the step goes without.
+    df = df.toDF(*[c.replace(".", "_").replace("`", "_") if "." in c else c for c in df.columns])
     schema = T.StructType(df.schema.fields + new.fields)
     names = schema.fieldNames()
 
@@ -67,7 +88,7 @@ def append_columns(df: DataFrame, added: str,
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, schema).toDF(*result)
 
 
 def utf8_values(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
