@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 QUOTE = "|"
 
-# A ';' separates fields when an even number of quotes follows it, i.e. when
-# it is outside quotes (the line is first given an even number of quotes).
-_SPLIT_OUTSIDE_QUOTES = r";(?=(?:[^|]*\|[^|]*\|)*[^|]*\z)"
+# One field after its ';': plain text and quoted runs, which may hold a ';'. The
+# line is first given a leading ';' and an even number of quotes. Possessive
+# groups never go back, so fields may be of any length.
+_FIELD = r";((?:[^;|]++|\|[^|]*+\|)*+)"
 # Pieces of one field: a quoted run (with '||' escapes) or unquoted text.
-_FIELD_TOKENS = r"\|(?:[^|]|\|\|)*\||[^|]+"
+_FIELD_TOKENS = r"\|(?:[^|]++|\|\|)*+\||[^|]+"
 
 _DATE_SHAPE = r"\A[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 _INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
@@ -53,7 +54,8 @@ def split_fields(text: Column) -> Column:
     """
     quotes = F.length(text) - F.length(F.replace(text, F.lit(QUOTE), F.lit("")))
     balanced = F.when(quotes % 2 == 1, F.concat(text, F.lit(QUOTE))).otherwise(text)
-    quoted = F.transform(F.split(balanced, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), balanced), F.lit(_FIELD), 1)
+    quoted = F.transform(fields, _unquote)
     return F.when(quotes == 0, F.split(text, SEPARATOR, -1)).otherwise(quoted)
 
 

@@ -142,15 +142,8 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact joined to its three dimensions: one wide row per sale.
-
-    The star is built in this job from the accepted records, which already
-    carry every dimension attribute; joining the fact back to dimensions
-    derived from those same rows is the identity on them, so the rows are
-    returned without re-deriving the dimensions (a stored star is joined by
-    ``Star.joined``).
-    """
-    return _pipeline(spark, folder).sales
+    """The fact joined to its three dimensions: one wide row per sale."""
+    return _pipeline(spark, folder).star.joined()
 
 
 def repeated_triples(spark: SparkSession, folder: str) -> DataFrame:

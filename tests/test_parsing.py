@@ -66,3 +66,13 @@ def test_latin2_round_trip(spark):
     assert row.t == every_byte.decode("iso8859_2")
     back = df.select(encode_single_byte(decode_single_byte(F.col("raw"))).alias("b")).first()
     assert bytes(back.b) == every_byte
+
+
+def test_quoted_fields_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.parsing import split_fields
+    long_field, many = "x;" * 500_000, ";".join(["|a;b|"] * 20_000)
+    rows = spark.createDataFrame([(f"1;2;3;4;5;|{long_field}|",), (many,), (";|a||b|;",)], "line string")
+    found = [r[0] for r in rows.select(split_fields(F.col("line"))).collect()]
+    assert found == [["1", "2", "3", "4", "5", long_field], ["a;b"] * 20_000, ["", "a|b", ""]]
