@@ -7,9 +7,9 @@ across years and same-named states merge. Its rows are the detail groups
 and the grand total (7).
 
 Plans aggregate early: sales are first summed to the view's own grain, and
-the grouping-set expansion runs over those groups instead of over every sale
-(sums compose). The grand total is a global aggregate over the same groups,
-which yields its one row even when there are no sales at all.
+each subtotal sums the next finer groups instead of every sale (sums compose).
+The grand total is a global aggregate, which yields its one row even when there
+are no sales at all.
 """
 
 from __future__ import annotations
@@ -43,28 +43,40 @@ def rollup_view(sales: DataFrame, location: str, product: str, time: str,
     for hierarchy, level in zip(HIERARCHIES, levels):
         hierarchy.index(level)
     detail = sales.groupBy(*levels).agg(*_sums(measures))
-    subtotals = (
-        detail.groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(*_sums(measures), F.grouping_id().alias("grouping_id"))
-    )
-    total = detail.agg(
-        *[F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in levels],
-        *_sums(measures),
-        F.lit(7).cast("long").alias("grouping_id"),
-    )
+    # Each subtotal sums the finer one, so no row is repeated per grouping set.
+    pairs = detail.groupBy(location, product).agg(*_sums(measures))
+    locations = pairs.groupBy(location).agg(*_sums(measures))
+    grouped = [(detail, 0), (pairs, 1), (locations, 3), (locations.agg(*_sums(measures)), 7)]
     extra = [m for m in measures if m not in MEASURES]
-    result = subtotals.unionByName(total).select(
-        *levels,
-        F.col("profit").cast("decimal(28,2)").alias("profit"),
-        F.col("units").cast("long").alias("units"),
-        F.col("grouping_id").cast("int").alias("grouping_id"),
-        *extra,
-    )
+    result = reduce(DataFrame.unionByName, [
+        sums.select(
+            *[F.col(c) if c in sums.columns else F.lit(None).cast(sales.schema[c].dataType).alias(c)
+              for c in levels],
+            F.col("profit").cast("decimal(28,2)").alias("profit"),
+            F.col("units").cast("long").alias("units"),
+            F.lit(grouping_id).alias("grouping_id"),
+            *extra,
+        ) for sums, grouping_id in grouped])
     if ordered:
         result = result.orderBy(*[F.col(c).asc_nulls_last() for c in levels], "grouping_id")
     return result
 
 
+def year_rollups(sales: DataFrame) -> DataFrame:
+    """Every sale year rolled up on its own by land, category and quarter.
+
+    Columns: year, land, category, quarter, profit, units, grouping_id (0 for
+    details, 1 per category, 3 per land, 7 for the year).
+    """
+    levels = ["year", "land", "category", "quarter"]
+    detail = sales.groupBy(*levels).agg(*_sums())
+    return detail.groupingSets([levels[:n] for n in (4, 3, 2, 1)], *levels).agg(
+        F.sum("profit").cast("decimal(28,2)").alias("profit"),
+        F.sum("units").alias("units"),
+        F.grouping_id().cast("int").alias("grouping_id"),
+    )
+
+
 @dataclass(frozen=True)
 class CubeView:
     """A position in the cube: one current level per hierarchy.

@@ -1,46 +1,27 @@
-"""Cheap, bounded-error answers over the sales.
+"""Quick answers over the sales: quantile summaries, heavy hitters, samples.
 
-Sketches are mergeable aggregates, so each task keeps a fixed-size summary
-per group and only those summaries cross the network. Where an answer must
-be exact for small groups, the small groups are recounted exactly; the
-recount touches only rows of groups that are small by construction.
+Every aggregate shrinks to a bounded or small state per group within each task,
+and only that crosses the network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.cube import rollup_view
-from starmart.session import broadcast_if_small
 
-# DataSketches HLL precision: relative standard error 1.04 / sqrt(2^14) = 0.8%.
-HLL_LG_K = 14
-# Groups estimated below this are recounted exactly (far above where an
-# estimate of a count under 100 can land at 0.8% error).
-EXACT_BELOW = 200
+# Samples are drawn in steps of one in so many lines.
+SAMPLE_STEPS = 1_000_000
 
 
-def approx_distinct_per(sales: DataFrame, group: str, item: str,
-                        max_groups: int | None = None) -> DataFrame:
-    """``group``, estimated distinct ``item`` count; exact for small groups.
+def distinct_per(sales: DataFrame, group: str, item: str) -> DataFrame:
+    """``group`` and its number of different ``item`` values, as ``articles``.
 
-    ``max_groups`` is a proven upper bound on the number of groups (for
-    example the rows of the master table the group comes from); it lets the
-    list of small groups be broadcast without counting it first.
+    Repeated pairs go within each task, and the rest are spread by both
+    columns, so a hot group is counted by many tasks.
     """
-    estimates = sales.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(item), HLL_LG_K)).alias("_estimate")
-    )
-    small = estimates.where(F.col("_estimate") < EXACT_BELOW).select(group)
-    exact = (
-        sales.join(broadcast_if_small(small, known_max_rows=max_groups), group)
-        .groupBy(group)
-        .agg(F.count_distinct(item).alias("_exact"))
-    )
-    return estimates.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_estimate").cast("long").alias("articles")
-    )
+    return sales.select(group, item).distinct().groupBy(group).agg(F.count(item).alias("articles"))
 
 
 def profit_quantiles(sales: DataFrame, group: str = "category",
@@ -59,41 +40,33 @@ def profit_quantiles(sales: DataFrame, group: str = "category",
     )
 
 
-def heavy_hitters(sales: DataFrame, item: str = "shop", share: float = 0.01,
-                  slack: float = 0.001) -> DataFrame:
+def heavy_hitters(sales: DataFrame, item: str = "shop", share: float = 0.01) -> DataFrame:
     """``item``, records for items holding at least ``share`` of all rows.
 
-    A frequent-items sketch with support ``share - slack`` (at most
-    1 / support counters per task) proposes candidates; every item at or
-    above ``share`` is among them. One more pass counts the candidates
-    exactly, every other row falling into a single "other" group, so the
-    returned counts carry no error and the grand total comes from the same
-    aggregation (a window over at most 1 / support + 1 rows).
+    Counts are exact: tasks count before the shuffle, which then holds a row
+    per item and task. The total adds up those counts.
     """
-    support = share - slack
-    candidates = sales.select(item).stat.freqItems([item], support).first()[0]
-    candidates = [c for c in candidates if c is not None]
-    is_candidate = F.col(item).isin(candidates) if candidates else F.lit(False)
-    counts = sales.groupBy(F.when(is_candidate, F.col(item)).alias(item)).agg(
-        F.count("*").alias("records")
-    )
-    total = F.sum("records").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col(item).isNotNull() & (F.col("records") >= F.col("_n") * share))
-        .select(item, "records")
-    )
+    counts = sales.groupBy(item).agg(F.count("*").alias("records"))
+    total = counts.agg(F.sum("records")).scalar()
+    return counts.where(F.col(item).isNotNull() & (F.col("records") >= total * share))
+
+
+def sample_lines(feed_lines: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
+    """A repeatable sample of feed lines by file and line number; copies stay together.
+
+    It is drawn before any other step, so that those work on the sample alone.
+    """
+    place = F.pmod(F.xxhash64("file_name", "line_no", F.lit(seed)), F.lit(SAMPLE_STEPS))
+    return feed_lines.where(place < round(fraction * SAMPLE_STEPS))
 
 
-def sampled_rollup(sales: DataFrame, fraction: float = 0.1, seed: int = 17,
-                   location: str = "land", product: str = "category",
-                   time: str = "year") -> DataFrame:
-    """The rollup estimated from a Bernoulli sample of sales, scaled by 1/fraction.
+def rollup_of_sample(sample: DataFrame, fraction: float, location: str = "land",
+                     product: str = "category", time: str = "year") -> DataFrame:
+    """The rollup estimated from a sample of sales, scaled by 1/``fraction``.
 
     Columns as in the rollup, plus ``sampled_sales``: the sample rows behind
     each estimate, so a reader can judge its reliability.
     """
-    sample = sales.sample(withReplacement=False, fraction=fraction, seed=seed)
     view = rollup_view(sample.withColumn("sampled_sales", F.lit(1).cast("long")),
                        location, product, time, measures=("profit", "units", "sampled_sales"))
     scale = F.lit(1.0 / fraction)

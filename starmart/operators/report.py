@@ -160,7 +160,7 @@ def top_articles(sales: DataFrame, k: int = 3, salt_buckets: int = 16) -> DataFr
     """
     sums = units_by(sales, "state", "article")
     ordering = [F.col("units").desc(), F.col("article").asc()]
-    sliced = sums.withColumn("_slice", F.abs(F.xxhash64("article")) % salt_buckets)
+    sliced = sums.withColumn("_slice", F.pmod(F.xxhash64("article"), F.lit(salt_buckets)))
     local = Window.partitionBy("state", "_slice").orderBy(*ordering)
     survivors = sliced.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
     final = Window.partitionBy("state").orderBy(*ordering)

@@ -577,8 +577,66 @@ SELECT shop, count(*) AS records FROM sales GROUP BY shop
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales)
 """
 
+YEAR_ROLLUPS_SQL = RECORDS_CTE + """
+SELECT year, land, category, quarter, sum(profit)::DECIMAL(28, 2) AS profit,
+       sum(units)::BIGINT AS units, GROUPING(land, category, quarter)::INTEGER AS grouping_id
+FROM sales GROUP BY GROUPING SETS ((year, land, category, quarter), (year, land, category),
+                                   (year, land), (year))
+"""
+
+COMPARE_YEARS_SQL = RECORDS_CTE + """
+, sums AS (
+    SELECT state, category, year, quarter, sum(units)::BIGINT AS units,
+           sum(profit)::DECIMAL(28, 2) AS profit
+    FROM sales GROUP BY ALL
+), next_year AS (
+    SELECT state, category, year + 1 AS year, quarter, units AS units_before, profit AS profit_before
+    FROM sums
+)
+SELECT state, category, year::INTEGER AS year, quarter::INTEGER AS quarter, units, units_before,
+       profit, profit_before,
+       CASE WHEN units_before > 0 THEN units / units_before - 1 END AS growth
+FROM sums FULL JOIN next_year USING (state, category, year, quarter)
+WHERE year * 4 + quarter <= (SELECT max(year * 4 + quarter) FROM sums)
+"""
+
+COMPARE_VERSIONS_SQL = RECORDS_CTE + """
+, old AS (
+    SELECT state, year, quarter, sum(units)::BIGINT AS old_units, sum(profit)::DECIMAL(28, 2) AS old_profit
+    FROM sales WHERE timezone('UTC', delivered_at) < TIMESTAMP '2019-01-01' GROUP BY ALL
+), new AS (
+    SELECT state, year, quarter, sum(units)::BIGINT AS new_units, sum(profit)::DECIMAL(28, 2) AS new_profit
+    FROM sales GROUP BY ALL
+)
+SELECT state, year, quarter,
+       CASE WHEN old_units IS NULL THEN 'added' WHEN new_units IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       old_units, new_units, old_profit, new_profit
+FROM old FULL JOIN new USING (state, year, quarter)
+WHERE old_units IS DISTINCT FROM new_units OR old_profit IS DISTINCT FROM new_profit
+"""
+
+CLASS_MARGINS_SQL = RECORDS_CTE + """
+, priced AS (
+    SELECT *, CASE WHEN TRY_CAST(price AS DECIMAL(20, 2)) > 0
+                   THEN TRY_CAST(price AS DECIMAL(20, 2)) END AS list_price
+    FROM sales
+), sums AS (
+    SELECT category, family, class, count(*) AS sales, count(*) - count(list_price) AS unpriced,
+           coalesce(sum(units * list_price), 0)::DECIMAL(28, 2) AS list_revenue,
+           coalesce(sum(profit) FILTER (list_price IS NOT NULL), 0)::DECIMAL(28, 2) AS profit
+    FROM priced GROUP BY ALL
+)
+SELECT *, profit::DOUBLE / nullif(list_revenue::DOUBLE, 0) AS margin FROM sums
+"""
+
 # Job (in starmart.plans.jobs) -> the statement that states its result.
 JOB_STATEMENTS = {
+    "stored_crosstab": CROSSTAB_REPORT_SQL,
+    "stored_year_rollups": YEAR_ROLLUPS_SQL,
+    "compare_star_versions": COMPARE_VERSIONS_SQL,
+    "compare_years": COMPARE_YEARS_SQL,
+    "class_margins": CLASS_MARGINS_SQL,
     "flatten_location": FLATTEN_LOCATION_SQL,
     "flatten_location_literal": FLATTEN_LOCATION_LITERAL_SQL,
     "flatten_product": FLATTEN_PRODUCT_SQL,

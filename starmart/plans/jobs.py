@@ -9,10 +9,11 @@ team schedules; the operators they compose live in ``starmart.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.model import schema
-from starmart.operators import audit, cleanse, cube, encoding, estimate, hierarchy, report, segments
-from starmart.operators.star import repeated_fact_triples, surrogate_key_report
+from starmart.operators import audit, cleanse, compare, cube, encoding, estimate, hierarchy, report, segments
+from starmart.operators.star import Star, repeated_fact_triples, surrogate_key_report
 from starmart.plans import load
 from starmart.plans.pipeline import Pipeline
 from starmart.session import work_dir
@@ -303,7 +304,9 @@ def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys that point at no dimension row, per key column."""
-    return audit.audit_foreign_key(_pipeline(spark, folder).star.tables())
+    star = _pipeline(spark, folder).star
+    return audit.audit_foreign_key(star.tables(), {"dim_location": star.location_rows,
+                                                   "dim_product": star.product_rows})
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +338,51 @@ def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_table(spark, target, "fact_sales")
 
 
+# --- reports on a stored star --------------------------------------------------
+
+def _load_and_read(spark: SparkSession, folder: str) -> Star:
+    """Write a version of the star and read it back, whatever its audits say."""
+    outcome = load.load_star(read_sources(spark, folder), warehouse_root(spark))
+    return load.stored_star(spark, outcome.folder)
+
+
+def stored_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross table from the written star, without reading the feed again."""
+    star = _load_and_read(spark, folder)
+    return report.crosstab(star.sales, report.first_articles(star.dim_product))
+
+
+def stored_year_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's profit and units by country, category and quarter, from the written star."""
+    return cube.year_rollups(_load_and_read(spark, folder).sales)
+
+
+# Deliveries from this day on are what the new version adds to the old one.
+NEW_DELIVERIES = "2019-01-01 00:00:00+00:00"
+
+
+def compare_star_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """City quarters whose figures the deliveries from ``NEW_DELIVERIES`` on change."""
+    new = read_sources(spark, folder)
+    before = F.col("delivered_at") < F.lit(NEW_DELIVERIES).cast("timestamp")
+    old = new.replace(feed_lines=new.feed_lines.where(before))
+    root = f"{work_dir(spark)}/starmart/comparisons"
+    stars = [load.stored_star(spark, load.load_star(s, root).folder) for s in (old, new)]
+    return compare.compare_versions(stars[0].sales, stars[1].sales)
+
+
+# --- comparisons -----------------------------------------------------------------
+
+def compare_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's and category's quarter next to the same quarter a year earlier."""
+    return compare.compare_years(_pipeline(spark, folder).sales)
+
+
+def class_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of list-price revenue that each product group keeps as profit."""
+    return compare.class_margins(_pipeline(spark, folder).sales)
+
+
 # --- encoding --------------------------------------------------------------
 
 def encoding_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,11 +398,8 @@ def encoding_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # --- estimates and analytics -------------------------------------------------
 
 def approx_distinct_articles_per_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct articles sold per city: a sketch, exact for small counts."""
-    p = _pipeline(spark, folder)
-    # Every state name comes from a row of the city table.
-    return estimate.approx_distinct_per(p.sales, "state", "article",
-                                        max_groups=p.sources.stadtid.count())
+    """How many different articles were sold per city."""
+    return estimate.distinct_per(_pipeline(spark, folder).sales, "state", "article")
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,8 +413,10 @@ def approx_heavy_shops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_rollup_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The starting view estimated from a 10% sample of sales."""
-    return estimate.sampled_rollup(_pipeline(spark, folder).sales, fraction=0.1)
+    """The starting view estimated from a 10% sample of the feed."""
+    sources = read_sources(spark, folder)
+    sampled = sources.replace(feed_lines=estimate.sample_lines(sources.feed_lines, 0.1))
+    return estimate.rollup_of_sample(Pipeline(sampled).sales, 0.1)
 
 
 def shop_segments(spark: SparkSession, folder: str) -> DataFrame:

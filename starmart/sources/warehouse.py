@@ -50,22 +50,28 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     writer = target.write.mode("overwrite")
     if name == "fact_sales":
         # Stored by sale year so that year filters prune whole folders.
-        target = target.withColumn("year", year_of_time_key(F.col("time_id")))
+        # Rows of a year are gathered first; adaptive execution sizes the files.
+        target = target.withColumn("year", year_of_time_key(F.col("time_id"))).hint("rebalance", "year")
         writer = target.write.mode("overwrite").partitionBy("year")
     writer.parquet(f"{folder}/{name}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (never inferred)."""
+def read_table(spark: SparkSession, folder: str, name: str,
+               years: list[int] | None = None) -> DataFrame:
+    """Read one stored table with its declared schema (never inferred).
+
+    ``years`` limits the facts to these sale years; other years' files are not read.
+    """
     table_schema = TABLE_SCHEMAS[name]
     if name == "fact_sales":
         with_year = schema(
             "product_id long, location_id long, time_id long, units int, "
             "profit decimal(18,2), year int"
         )
-        return spark.read.schema(with_year).parquet(f"{folder}/{name}").select(
-            *table_schema.fieldNames()
-        )
+        facts = spark.read.schema(with_year).parquet(f"{folder}/{name}")
+        if years is not None:
+            facts = facts.where(F.col("year").isin(years))
+        return facts.select(*table_schema.fieldNames())
     return spark.read.schema(table_schema).parquet(f"{folder}/{name}")
 
 

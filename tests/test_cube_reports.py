@@ -169,10 +169,12 @@ def test_empty_sales_roll_up_to_one_total(spark, odd_case):
 
 def test_sampled_rollup_is_close(spark, odd_case):
     _, sales, pipeline = odd_case
-    from starmart.operators.estimate import sampled_rollup
+    from starmart.operators.estimate import rollup_of_sample, sample_lines
+    from starmart.plans.pipeline import Pipeline
 
-    total = [r for r in sampled_rollup(pipeline.sales, fraction=0.5).collect()
-             if r.grouping_id == 7][0]
+    lines = sample_lines(pipeline.sources.feed_lines, 0.5)
+    sample = Pipeline(pipeline.sources.replace(feed_lines=lines)).sales
+    total = [r for r in rollup_of_sample(sample, 0.5).collect() if r.grouping_id == 7][0]
     true_units = sum(s["units"] for s in sales)
     assert abs(total.units - true_units) < 0.2 * abs(true_units)
     assert 0 < total.sampled_sales < len(sales)
