@@ -4,15 +4,23 @@ Each text is measured (words, symbols, repeated lines and phrases). A rule
 rejects a text when one measured rate is above a cutoff. Cutoffs are chosen
 per stratum (the document's language) on texts labelled good: an exact
 binomial test must show, for every cutoff in use, that at most ``risk`` of the
-good texts of the stratum lie above it. The tests are corrected for their
-number, so with probability ``1 - error`` all guarantees hold at once. Where
-the labels cannot prove a rule safe, the rule rejects nothing.
+good texts of the stratum lie above it. A rule's cutoffs are tested from lax to
+strict up to the first failure, which needs no correction for their number;
+corrected for strata and rules, all guarantees hold at once with probability
+``1 - error``.
+
+A stratum with too few good texts to prove anything shares the cutoffs proven on
+the good texts of all strata together, as far as its own good texts agree. That
+guarantee is for all strata together, not for the single one. Where the labels
+cannot prove a rule safe either way, the rule rejects nothing.
 
 Everything here is DataFrame functions; a text is measured in its own row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,13 +131,13 @@ def is_safe(rejected: Column, total: Column, risk: float, error: Column) -> Colu
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
                 error: float = ERROR) -> DataFrame:
-    """The strictest proven cutoff of every rule: stratum and one column per rate.
+    """The strictest cutoff of every rule that is proven: stratum and one column per rate.
 
     ``measured`` has doc_id, lang and ``MEASURES`` and should be a written table,
     or every rule would measure the texts again; ``labels`` has doc_id and
     quality. A null cutoff means that no cutoff is proven safe. Strata without
     good labels have no row. The allowed error is divided by the number of
-    tests: strata times cutoffs.
+    rules times strata, all strata together counting as one more.
     """
     good = labels.where("quality = 1").select("doc_id")
     tried = [(rule, cut) for rule, cuts in CUTOFFS.items() for cut in cuts]
@@ -139,14 +147,26 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
               .agg(F.count("*").alias("total"), *[
                   F.count_if(F.col(rule) > cut).alias(f"above_{i}") for i, (rule, cut) in enumerate(tried)]))
     counts = stage(counts, "cutoff-counts")
-    strata = counts.agg((F.lit(error) / (len(tried) * F.greatest(F.count("*"), F.lit(1)))).alias("allowed"))
-    tested = counts.join(F.broadcast(strata))
 
-    def strictest(rule: str) -> Column:
-        return F.coalesce(*[F.when(is_safe(F.col(f"above_{i}"), F.col("total"), risk, F.col("allowed")), cut)
-                            for i, (r, cut) in enumerate(tried) if r == rule]).alias(f"max_{rule}")
+    def strictest(rule: str, fits: Callable[[Column, float], Column]) -> Column:
+        return F.coalesce(*[F.when(fits(F.col(f"above_{i}"), cut), cut)
+                            for i, (r, cut) in enumerate(tried) if r == rule])
+
+    def proven(above: Column, cut: float) -> Column:
+        # Laxer cutoffs have no more texts above them, so they are proven as well.
+        return is_safe(above, F.col("total"), risk, F.col("allowed"))
+
+    together = counts.agg(
+        (F.lit(error) / (len(CUTOFFS) * (F.count("*") + 1))).alias("allowed"),
+        *[F.sum(c).alias(c) for c in counts.columns if c != "stratum"])
+    shared = together.select("allowed", *[strictest(rule, proven).alias(f"shared_{rule}") for rule in CUTOFFS])
+    alone = is_safe(F.lit(0).cast("long"), F.col("total"), risk, F.col("allowed"))
+
+    def cutoff(rule: str) -> Column:
+        agreed = strictest(rule, lambda above, cut: (F.col(f"shared_{rule}") <= cut) & (above <= risk * F.col("total")))
+        return F.when(alone, strictest(rule, proven)).otherwise(agreed).alias(f"max_{rule}")
 
-    return tested.select("stratum", *[strictest(rule) for rule in CUTOFFS])
+    return counts.join(F.broadcast(shared)).select("stratum", *[cutoff(rule) for rule in CUTOFFS])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
