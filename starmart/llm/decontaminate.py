@@ -7,7 +7,8 @@ some item also holds. Runs of at least a window's length are hits. An item
 shorter than a window hits only as a whole.
 
 A document with too large a share of hit words is contaminated as a whole; in
-the others, the hit passages alone can be cut.
+the others, the hit passages of at least a window's length can be cut. Shorter
+items, which may be everyday words, count for the verdict but are never cut.
 """
 
 from __future__ import annotations
@@ -106,9 +107,15 @@ class ItemAutomaton:
 
     def match(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """The hit spans (word positions, end exclusive; merged) and the items hit."""
+        spans, _, items = self.match_passages(words)
+        return spans, items
+
+    def match_passages(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int]], set[str]]:
+        """As ``match``, with the spans of runs of at least a window's length second."""
         following, link, length, targets = self.next, self.link, self.length, self.targets
         window, root = self.window, self.next[0]
         spans: list[tuple[int, int]] = []
+        passages: list[tuple[int, int]] = []
         items: set[str] = set()
         state = matched = 0
         for at, word in enumerate(words):
@@ -130,11 +137,17 @@ class ItemAutomaton:
                         items |= names
                         longest = max(longest, matched if need == window else need)
                 if longest:
-                    start = at + 1 - longest
-                    while spans and spans[-1][1] >= start:
-                        start = min(start, spans.pop()[0])
-                    spans.append((start, at + 1))
-        return spans, items
+                    _add_span(spans, at + 1 - longest, at + 1)
+                if longest >= window:
+                    _add_span(passages, at + 1 - longest, at + 1)
+        return spans, passages, items
+
+
+def _add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
+    """Append a span that ends last, merged with those it overlaps or touches."""
+    while spans and spans[-1][1] >= start:
+        start = min(start, spans.pop()[0])
+    spans.append((start, end))
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
@@ -153,41 +166,45 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]
 
 
 def match_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``documents`` with ``n_words``, ``hit_spans`` and ``hit_items``.
+    """``documents`` with ``n_words``, ``hit_spans``, ``hit_passages`` and ``hit_items``.
 
     ``hit_spans`` has word positions (end exclusive), merged and in order;
+    ``hit_passages`` the same without the hits of items shorter than a window;
     ``hit_items`` the ids, as strings in order, of the items with a window in
     the document. Null and empty texts have no words and no hits; items without
     id or words are ignored, and repeated items count once. Columns with these
     names are replaced.
     """
-    added = "n_words long, hit_spans array<struct<start:int,end:int>>, hit_items array<string>"
+    added = ("n_words long, hit_spans array<struct<start:int,end:int>>, "
+             "hit_passages array<struct<start:int,end:int>>, hit_items array<string>")
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     matched = None
     for block in item_blocks(benchmark):
         automaton = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
         def compute(batch: pa.RecordBatch, automaton=automaton) -> list[pa.Array]:
-            counts, spans, items = [], [], []
-            match = automaton.value.match
+            counts, spans, passages, items = [], [], [], []
+            match = automaton.value.match_passages
             for text in utf8_values(batch, "text"):
                 words = words_of(text)
-                found, names = match(words)
+                found, long, names = match(words)
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in found])
+                passages.append([{"start": a, "end": b} for a, b in long])
                 items.append(sorted(names))
             return [pa.array(counts, pa.int64()), pa.array(spans, span_type),
-                    pa.array(items, pa.list_(pa.string()))]
+                    pa.array(passages, span_type), pa.array(items, pa.list_(pa.string()))]
 
         if matched is None:
             matched = append_columns(documents, added, compute)
             continue
         earlier = stage(matched, "matched").withColumnsRenamed(
-            {"hit_spans": "_earlier_spans", "hit_items": "_earlier_items"})
+            {"hit_spans": "_earlier_spans", "hit_passages": "_earlier_passages", "hit_items": "_earlier_items"})
         matched = (append_columns(earlier, added, compute)
                    .withColumn("hit_items", F.array_sort(F.array_union("hit_items", "_earlier_items")))
                    .withColumn("hit_spans", merge_spans(F.concat("hit_spans", "_earlier_spans")))
-                   .drop("_earlier_spans", "_earlier_items"))
+                   .withColumn("hit_passages", merge_spans(F.concat("hit_passages", "_earlier_passages")))
+                   .drop("_earlier_spans", "_earlier_passages", "_earlier_items"))
     return matched
 
 
@@ -226,16 +243,16 @@ def cut_spans(text: bytes, spans: list[dict]) -> bytes:
 
 
 def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without contaminated ones, and with lesser hits cut from the text.
+    """``documents`` without contaminated ones, and with lesser passages cut from the text.
 
     The columns stay as they are; only ``text`` changes, and only where it holds
-    a passage of a test item.
+    at least ``WINDOW_WORDS`` words in a row of a test item.
     """
     matched = match_benchmark(shield(documents, ["text"]), benchmark).where(~contaminated(n_hit()))
     whole = "_whole"
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        spans = batch.column("hit_spans").to_pylist()
+        spans = batch.column("hit_passages").to_pylist()
         if not any(spans):
             return [batch.column(whole)]
         return [pa.array([cut_spans(t, s) if s else t for t, s in

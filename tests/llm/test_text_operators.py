@@ -240,3 +240,14 @@ def test_benchmark_passages_are_cut_or_dropped(spark, docs, monkeypatch):
         assert kept[101] == rows[1][1].replace(item, "")
         assert kept[102] == rows[2][1]
     assert decontaminate.remove_benchmark(docs, tests.where("false")).count() == docs.count()
+
+
+def test_short_items_count_but_are_not_cut(spark):
+    rng = random.Random(10)
+    item = words(rng, 20)
+    texts = [f"{words(rng, 500)} yes {words(rng, 500)}", f"{words(rng, 500)} {'yes ' * 14}{words(rng, 500)}",
+             f"{words(rng, 500)} yes {item} {words(rng, 500)}", "yes"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string")
+    kept = {r.doc_id: r.text for r in decontaminate.remove_benchmark(df, tests).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: texts[2].replace(item, "")}
