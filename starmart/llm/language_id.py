@@ -19,15 +19,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import append_columns
+from starmart.llm.tables import append_columns, stage
 
 BUCKETS = 1 << 16
+# Weights of a model, about 60 bytes each in training. With more languages than
+# fit at full size, n-grams share fewer buckets; every language stays.
+MOST_WEIGHTS = 1 << 23
 LONGEST_GRAM = 3
 UNKNOWN = "und"
-# The fitting sample: about this many texts of each language, none longer than
-# the byte limit. It is all that ever reaches the driver.
+# The fitting sample: about this many texts of each language, fewer where the
+# languages are many, each up to the character limit. It is all that ever
+# reaches the driver.
 SAMPLE_PER_LANGUAGE = 1_500
-SAMPLE_TEXT_BYTES = 65_536
+SAMPLE_TEXTS = 15_000
+LEAST_PER_LANGUAGE = 20
+SAMPLE_TEXT_CHARS = 16_384
 EPOCHS = 3
 RATE, L1, L2 = 0.5, 1e-4, 1e-4
 FEATURE_SCALE = 10.0
@@ -67,7 +73,7 @@ class LanguageModel:
     def logits(self, letters: str) -> np.ndarray:
         total, count = np.zeros(len(self.languages)), 0
         for at in range(0, len(letters), STEP):
-            grams = grams_of(letters[at:at + STEP + LONGEST_GRAM - 1])
+            grams = grams_of(letters[at:at + STEP + LONGEST_GRAM - 1]) % len(self.weights)
             total += self.weights[grams].sum(axis=0, dtype=np.float64)
             count += len(grams)
         return FEATURE_SCALE * total / count + self.bias
@@ -87,22 +93,27 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_model(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Train on four fifths of the texts and calibrate on the rest."""
+    """Train on four fifths of each language's texts and calibrate on the rest."""
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
-    rows = []
+    size = BUCKETS
+    while size > 1 and size * len(names) > MOST_WEIGHTS:
+        size //= 2
+    labels_of = {name: i for i, name in enumerate(names)}
+    seen = [0] * len(names)
+    train, held = [], []
     for text, language in zip(texts, languages, strict=True):
         letters = letters_of(text)
         if letters:
-            buckets, counts = np.unique(grams_of(letters), return_counts=True)
-            rows.append((buckets, FEATURE_SCALE * counts / counts.sum(), names.index(language)))
-    train = [r for i, r in enumerate(rows) if i % 5] or rows
-    held = rows[::5]
-    holding = np.bincount(np.concatenate([b for b, _, _ in train] or [[]]).astype(int), minlength=BUCKETS)
+            buckets, counts = np.unique(grams_of(letters) % size, return_counts=True)
+            label = labels_of[language]
+            seen[label] += 1
+            (train if seen[label] % 5 else held).append((buckets, FEATURE_SCALE * counts / counts.sum(), label))
+    holding = np.bincount(np.concatenate([b for b, _, _ in train] or [[]]).astype(int), minlength=size)
     idf = np.log((1 + len(train)) / (1 + holding)) + 0.1
 
-    z, n = np.zeros((BUCKETS + 1, len(names))), np.zeros((BUCKETS + 1, len(names)))
+    z, n = np.zeros((size + 1, len(names))), np.zeros((size + 1, len(names)))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * L1 - z[at]
@@ -112,7 +123,7 @@ def fit_model(texts: list[str], languages: list[str]) -> LanguageModel:
     for _ in range(EPOCHS):
         for i in order.permutation(len(train)):
             buckets, share, label = train[i]
-            at = np.append(buckets, BUCKETS)  # the last row is the bias
+            at = np.append(buckets, size)  # the last row is the bias
             x = np.append(share * idf[buckets], 1.0)
             w = weights(at)
             error = _softmax(x @ w)
@@ -121,8 +132,8 @@ def fit_model(texts: list[str], languages: list[str]) -> LanguageModel:
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / RATE * w
             n[at] += g * g
     final = weights(slice(None))
-    table = (final[:BUCKETS] * idf[:, None]).astype(np.float32)
-    model = LanguageModel(names, table, final[BUCKETS])
+    table = (final[:size] * idf[:, None]).astype(np.float32)
+    model = LanguageModel(names, table, final[size])
     if not held:
         return model
     logits = np.array([share @ table[buckets] + model.bias for buckets, share, _ in held])
@@ -133,16 +144,20 @@ def fit_model(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def fit_on_documents(documents: DataFrame) -> LanguageModel:
-    """Fit on a bounded sample of ``documents`` (doc_id, text, lang), drawn by a hash of the id."""
-    known = documents.select("doc_id", "text", "lang").where(
-        (F.octet_length("text") <= SAMPLE_TEXT_BYTES) & F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    shares = {r.lang: SAMPLE_PER_LANGUAGE / r["count"] for r in sizes.orderBy(F.desc("count")).limit(200).collect()}
-    if not shares:
+    """Fit on a bounded sample of ``documents`` (doc_id, text, lang), drawn by a hash of the id.
+
+    Every value of lang is learned, however many there are.
+    """
+    known = documents.where("text is not null and lang is not null").select(
+        "doc_id", F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text"), "lang")
+    sizes = stage(known.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
+    languages = sizes.count()
+    if not languages:
         return fit_model([], [])
-    share = F.coalesce(*[F.when(F.col("lang") == name, value) for name, value in shares.items()])
-    rows = known.where(draw < share).limit(2 * SAMPLE_PER_LANGUAGE * len(shares)).collect()
+    each = max(LEAST_PER_LANGUAGE, min(SAMPLE_PER_LANGUAGE, SAMPLE_TEXTS // languages))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    rows = (known.join(sizes, "lang").where(draw * F.col("texts") < each)
+            .select("doc_id", "text", "lang").limit(2 * each * languages).collect())
     rows.sort(key=lambda r: (r.doc_id * 2_654_435_761 % 2**32, r.text, r.lang))
     return fit_model([r.text for r in rows], [r.lang for r in rows])
 

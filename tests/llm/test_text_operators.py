@@ -122,6 +122,18 @@ def test_language_model_on_held_out_texts(spark, docs):
     assert odd["one"].lang_pred in "xyz"
 
 
+def test_every_language_is_learned(spark):
+    """Made-up languages, each with three letters of its own, one of them only in long texts."""
+    def text(language: int, seed: int, size: int = 30) -> str:
+        return words(random.Random(seed), size, "".join(chr(0x4E00 + 3 * language + k) for k in range(3)))
+
+    rows = [(6 * i + k, text(i, k, 30_000 if i == 7 else 30), f"l{i}") for i in range(260) for k in range(1 + i % 6)]
+    model = language_id.fit_on_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.languages) == 260
+    assert model.weights.size <= language_id.MOST_WEIGHTS
+    assert sum(model.predict(text(i, 99))[0] == f"l{i}" for i in range(260)) >= 257
+
+
 def test_packing_places_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
