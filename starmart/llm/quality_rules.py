@@ -64,8 +64,8 @@ def measure(documents: DataFrame) -> DataFrame:
     """
     df = without(documents, MEASURES)
     kept = [quoted(c) for c in df.columns]
-    words, lines, shift, phrases, places = (
-        unused_name(df, n) for n in ("_words", "_lines", "_shift", "_phrases", "_places"))
+    words, lines, shift, phrases, likely, places = (
+        unused_name(df, n) for n in ("_words", "_lines", "_shift", "_phrases", "_likely", "_places"))
     text = F.coalesce(F.col("text"), F.lit(""))
     df = df.withColumns({
         words: F.array_remove(F.split(text, WORD_BREAK), ""),
@@ -84,12 +84,20 @@ def measure(documents: DataFrame) -> DataFrame:
     def phrase(value: Column) -> Column:
         return F.call_function("shiftright", value, F.col(shift))
 
-    df = df.withColumn(places, F.filter(phrases, lambda x, i:
-                                        (phrase(x) == phrase(F.get(phrases, i + 1)))
-                                        | (phrase(x) == phrase(F.get(phrases, i - 1)))))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(shift)) - 1
+    # Different phrases may share a hash, so those found are sorted by their words.
+    df = df.withColumn(likely, F.sort_array(F.transform(
+        F.filter(phrases, lambda x, i: (phrase(x) == phrase(F.get(phrases, i + 1)))
+                 | (phrase(x) == phrase(F.get(phrases, i - 1)))),
+        lambda x: F.struct(
+            F.struct(*[F.get(words, (x.bitwiseAND(mask) + k).cast("int")).alias(f"w{k}")
+                       for k in range(PHRASE_WORDS)]).alias("phrase"),
+            x.bitwiseAND(mask).alias("place")))))
+    df = df.withColumn(places, F.filter(likely, lambda x, i:
+                                        (x["phrase"] == F.get(likely, i + 1)["phrase"])
+                                        | (x["phrase"] == F.get(likely, i - 1)["phrase"])))
     covered = F.array_distinct(F.flatten(F.transform(
-        places, lambda x: F.array(*[x.bitwiseAND(mask) + k for k in range(PHRASE_WORDS)]))))
+        places, lambda x: F.array(*[x["place"] + k for k in range(PHRASE_WORDS)]))))
     return df.select(
         *kept,
         F.size(words).cast("long").alias("n_words"),

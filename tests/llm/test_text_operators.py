@@ -53,6 +53,13 @@ def test_measures_equal_plain_count(docs):
         assert tuple(row[c] for c in quality_rules.MEASURES) == measure(row.text)
 
 
+def test_equal_hashes_are_not_equal_phrases(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *columns: quality_rules.F.length(columns[0]).cast("long"))
+    texts = ["ab cd ef gh ij kl mn", "ab cd ef gh ab cd ef ij"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_repeat_words for r in quality_rules.measure(df).collect()} == {0: 0, 1: 6}
+
+
 def test_cutoffs_are_safe_and_strict(spark):
     rng = random.Random(1)
     rows = [(i, "en", 100, 400, 0 if rng.random() > 0.001 else 500, 0, 0) for i in range(4000)]
