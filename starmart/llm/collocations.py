@@ -15,10 +15,13 @@ language.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,73 +35,130 @@ UNKNOWN = "und"
 SCORE_SCALE = 1_000_000
 # A phrase goes if a longer one holds it in at least this share of its places.
 COVERED_PERCENT = 50
-# Different phrases that a worker counts before it passes them on, about 250 bytes each.
-MOST_COUNTED = 300_000
+# Words that a worker reads before it passes its counts on, about 50 bytes each.
+MOST_READ = 3_000_000
+# Different words that fit into a third of a long.
+WORD_BITS = 21
 
-# A-Z become a-z, the characters that end a piece line feeds, and tabs blanks.
-_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b
-               for b in range(256))
+PIECE_END = b"\xff"  # no UTF-8 text holds this byte
+# A-Z become a-z, and the characters that end a piece its mark.
+_BYTES = bytes(b + 32 if 65 <= b <= 90 else PIECE_END[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
+EDGE_COLUMNS = ["first", "second", "third", "weight"]
+EDGE_SCHEMA = pa.schema([*[(name, pa.string()) for name in EDGE_COLUMNS[:3]], ("weight", pa.int64())])
 
 
-def pieces_of(text: bytes | None) -> list[list[bytes]]:
-    """The words of every piece of a text; pieces end at ``.,;:!?`` and line ends."""
-    found = (piece.split() for piece in text.translate(_BYTES).split(b"\n")) if text else ()
-    return [words for words in found if words]
+def words_of(text: bytes | None) -> list[bytes]:
+    """The words of a text, with ``PIECE_END`` wherever one of ``.,;:!?`` or a line ends a piece."""
+    return text.translate(_BYTES).replace(PIECE_END, b" " + PIECE_END + b" ").split() if text else []
+
+
+class _Numbers(dict):
+    """Words numbered as they come; the end of a piece is 0."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _count(words: list[np.ndarray], vocabulary: pa.Array, lang: str) -> pa.RecordBatch:
+    """The edges of one language's texts, given as word numbers, with their weights."""
+    at = np.concatenate([*words, [0, 0]])
+    first, second, third = at[:-2], at[1:-1], at[2:]
+    keys = first << 2 * WORD_BITS | second << WORD_BITS | np.where(second > 0, third, 0)
+    keys, weights = np.unique(keys[first > 0], return_counts=True)
+    parts = [vocabulary.take(pa.array(keys >> shift & (1 << WORD_BITS) - 1)) for shift in (2 * WORD_BITS, WORD_BITS, 0)]
+    parts[0] = pc.binary_join_element_wise(parts[0], lang.encode(), b"\t")
+    return pa.RecordBatch.from_arrays([*[p.cast(pa.string()) for p in parts], pa.array(weights)], names=EDGE_COLUMNS)
 
 
 def count_edges(documents: DataFrame) -> DataFrame:
-    """lang, node, next and weight: what the words of ``documents`` (lang, text) lead to.
+    """first, second, third and weight: what the words of ``documents`` (lang, text) lead to.
 
-    Every word counts once: with the two that follow it as an edge from the
-    node of its first two words to ``next``; near the end of its piece with what
-    is left, one or two words, as a node without ``next``. A null text has no
-    words; a null lang is ``und``.
+    Every word counts once, with the two that follow it: an edge from the node of
+    the first two words to that of the last two. Near the end of a piece, words
+    that are missing are empty, and the row counts pieces that end so. The first
+    word is followed by a tab and its language. A row may come up once for each
+    part of the texts. A null text has no words; a null lang is ``und``.
     """
-    schema = pa.schema([("lang", pa.string()), ("node", pa.string()), ("next", pa.string()), ("weight", pa.int64())])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, read, size = _Numbers({PIECE_END: 0}), defaultdict(list), 0
 
-    def rows(counted: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, counts in counted.items():
-            grams = list(counts)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(grams), pa.string()),
-                pa.array([b" ".join(gram[:2]) for gram in grams], pa.binary()).cast(pa.string()),
-                pa.array([gram[2] if len(gram) == EDGE_WORDS else None for gram in grams], pa.binary()).cast(pa.string()),
-                pa.array(list(counts.values()), pa.int64())], schema=schema)
+        def counted() -> Iterator[pa.RecordBatch]:
+            vocabulary = pa.array([b"", *list(numbers)[1:]], pa.binary())
+            yield from (_count(words, vocabulary, lang) for lang, words in read.items())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), utf8_values(batch, "text"), strict=True):
-                counts = counted[UNKNOWN if lang is None else lang]
-                for words in pieces_of(text):
-                    counts.update(zip(words, words[1:], words[2:], strict=False))
-                    counts[tuple(words[-2:])] += 1
-                    if len(words) > 1:
-                        counts[(words[-1],)] += 1
-                if sum(map(len, counted.values())) > MOST_COUNTED:
-                    yield from rows(counted)
-                    counted.clear()
-        yield from rows(counted)
-
-    found = documents.select("lang", "text").mapInArrow(run, "lang string, node string, next string, weight long")
-    # Edges meet at the node that they leave, so that its flow needs no further exchange.
-    return found.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("weight").alias("weight"))
+                words = words_of(text)
+                for at in range(0, len(words), MOST_READ):
+                    # A part of a very long text takes along the two words that follow it.
+                    part = words[at:at + MOST_READ + 2]
+                    if size + len(part) > MOST_READ or len(numbers) + len(part) >= 1 << WORD_BITS:
+                        yield from counted()
+                        numbers, read, size = _Numbers({PIECE_END: 0}), defaultdict(list), 0
+                    found = np.fromiter(map(numbers.__getitem__, part), np.int64, len(part))
+                    read[UNKNOWN if lang is None else lang] += [found, np.zeros(1, np.int64)]
+                    size += len(part)
+        yield from counted()
+
+    return documents.select("lang", "text").mapInArrow(run, "first string, second string, third string, weight long")
 
 
 def phrase_counts(edges: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """lang, phrase, words and places: every word, and every phrase of two or three words
-    found in at least ``least`` places."""
-    flow = edges.groupBy("lang", "node").agg(F.sum("weight").alias("places"))
-    first = F.substring_index("node", " ", 1)
-    return (
-        edges.where((F.col("weight") >= least) & F.col("next").isNotNull())
-        .select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("words"),
-                F.col("weight").alias("places"))
-        .unionAll(flow.where((F.col("places") >= least) & F.col("node").contains(" "))
-                  .select("lang", F.col("node").alias("phrase"), F.lit(2).alias("words"), "places"))
-        .unionAll(flow.groupBy("lang", first.alias("phrase")).agg(F.sum("places").alias("places"))
-                  .select("lang", "phrase", F.lit(1).alias("words"), "places"))
-    )
+    found in at least ``least`` places.
+
+    Edges are brought to the node that they leave and read there in order, so
+    that their weights and the node's flow are running sums.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last edge so far, which may go on, and what its node had before it.
+        last, flow_before = None, 0
+        for batch in itertools.chain(batches, [None]):
+            parts = [b for b in (last, batch) if b is not None]
+            table = pa.Table.from_batches(parts, schema=EDGE_SCHEMA).combine_chunks()
+            if not table.num_rows:
+                continue
+            same_node = _repeats(table["first"]) & _repeats(table["second"])
+            node_at = np.flatnonzero(~same_node)
+            edge_at = np.flatnonzero(~(same_node & _repeats(table["third"])))
+            weights = table["weight"].to_numpy()
+            edges = table.take(edge_at).set_column(3, "weight", pa.array(np.add.reduceat(weights, edge_at)))
+            nodes, flow = table.take(node_at), np.add.reduceat(weights, node_at)
+            flow[0] += flow_before
+            if batch is not None:
+                last = edges.slice(edges.num_rows - 1).combine_chunks().to_batches()[0]
+                flow_before = int(flow[-1]) - last.column("weight")[0].as_py()
+                edges, nodes, flow = edges.slice(0, edges.num_rows - 1), nodes.slice(0, len(flow) - 1), flow[:-1]
+            yield from _frequent(edges, nodes.set_column(3, "weight", pa.array(flow)), least)
+
+    counted = (edges.repartition("first", "second").sortWithinPartitions("first", "second", "third")
+               .mapInArrow(run, "lang string, phrase string, words int, places long"))
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places"))
+
+
+def _repeats(column: pa.ChunkedArray) -> np.ndarray:
+    """Whether each value equals the one before it."""
+    same = pc.equal(column.slice(1), column.slice(0, len(column) - 1))
+    return np.concatenate([[False], same.to_numpy()])
+
+
+def _frequent(edges: pa.Table, nodes: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``phrase_counts`` from summed edges and nodes; a word's come in parts."""
+    edges = edges.filter((pc.field("weight") >= least) & (pc.field("third") != ""))
+    pairs = nodes.filter((pc.field("weight") >= least) & (pc.field("second") != ""))
+    words = nodes.group_by("first", use_threads=False).aggregate([("weight", "sum")]).rename_columns(["first", "weight"])
+    for size, table in ((3, edges), (2, pairs), (1, words)):
+        table = table.combine_chunks()
+        if not table.num_rows:
+            continue
+        columns = {name: table[name].chunk(0) for name in table.column_names}
+        first = pc.split_pattern(columns["first"], "\t", max_splits=1)
+        phrase = [pc.list_element(first, 0), *[columns[c] for c in ("second", "third")[:size - 1]]]
+        yield pa.RecordBatch.from_arrays([
+            pc.list_element(first, 1), pc.binary_join_element_wise(*phrase, " "),
+            pa.array(np.full(table.num_rows, size, np.int32)), columns["weight"]],
+            names=["lang", "phrase", "words", "places"])
 
 
 def _first_words(phrase: Column, words: int) -> Column:
