@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
+    collocations,
     decontaminate,
     language_id,
+    licenses,
     packing,
     quality_compression,
     quality_rules,
@@ -122,3 +124,22 @@ def count_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), ranks)
     token_counts.commit_batch(token_counts.inserts(counts), store, "documents")
     return token_counts.totals(spark, store)
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or whose notices it contains."""
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select(
+        "doc_id", "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations in the documents."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
