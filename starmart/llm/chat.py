@@ -133,8 +133,12 @@ def parse_transcript(text: str | None, model: TranscriptModel) -> list[tuple[str
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """The canonical form: each turn between a role tag and an end tag."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """The canonical form: each turn between a role tag and an end tag.
+
+    A text's own ``<|`` get a further bar, so that no text can pass for a tag;
+    taking one bar away restores it.
+    """
+    return "".join("<|{}|>\n{}\n<|end|>\n".format(role, text.replace("<|", "<||")) for role, text in turns)
 
 
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:

@@ -97,8 +97,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives,
                         datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return warc.read_archives(spark, archives).where("problem is null").select(
-        warc.page_of(F.col("record_id")).alias("page_id"),
+    # What was just written must read back whole.
+    damage = F.raise_error(F.concat(F.lit("damaged archive "), "path", F.lit(": "), "problem")).cast("long")
+    return warc.read_archives(spark, archives).select(
+        F.when(F.col("problem").isNull(), warc.page_of(F.col("record_id"))).otherwise(damage).alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         "payload_digest",
         "record_type",
@@ -115,13 +117,17 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def rank_files() -> list[str]:
+    """The vocabularies that token totals are kept for, in the folder that TOKENIZER_DIR names."""
+    return [os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+            for name in ("byte_bpe_50k", "byte_bpe_multi_50k")]
+
+
 def count_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of the documents, committed as the first batch of a new store."""
-    ranks = [os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
-             for name in ("byte_bpe_50k", "byte_bpe_multi_50k")]
     store = work_folder(spark, "token-totals")
     token_counts.open_store(spark, store)
-    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), ranks)
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), rank_files())
     token_counts.commit_batch(token_counts.inserts(counts), store, "documents")
     return token_counts.totals(spark, store)
 

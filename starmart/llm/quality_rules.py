@@ -9,18 +9,14 @@ strict up to the first failure, which needs no correction for their number;
 corrected for strata and rules, all guarantees hold at once with probability
 ``1 - error``.
 
-A stratum with too few good texts to prove anything shares the cutoffs proven on
-the good texts of all strata together, as far as its own good texts agree. That
-guarantee is for all strata together, not for the single one. Where the labels
-cannot prove a rule safe either way, the rule rejects nothing.
+Where a stratum's labels cannot prove a rule safe, the rule rejects nothing there:
+what holds for other languages proves nothing about this one.
 
 Everything here is DataFrame functions; a text is measured in its own row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +44,7 @@ CUTOFFS = {
 }
 # At most this share of a stratum's good texts may fall to one rule, with this
 # probability that any guarantee at all is wrong.
-RISK = 0.005
+RISK = 0.02
 ERROR = 0.05
 
 
@@ -145,36 +141,26 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     or every rule would measure the texts again; ``labels`` has doc_id and
     quality. A null cutoff means that no cutoff is proven safe. Strata without
     good labels have no row. The allowed error is divided by the number of
-    rules times strata, all strata together counting as one more.
+    rules times strata.
+
+    A document is one piece of evidence, however often its row or its label is
+    repeated: it counts with the highest rates of its rows, and as good only if
+    all of its labels say so.
     """
-    good = labels.where("quality = 1").select("doc_id")
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     tried = [(rule, cut) for rule, cuts in CUTOFFS.items() for cut in cuts]
-    counts = (measured.where(~base_failed()).join(good, "doc_id")
-              .select(stratum().alias("stratum"), *[F.expr(e).alias(r) for r, e in RATES.items()])
-              .groupBy("stratum")
-              .agg(F.count("*").alias("total"), *[
-                  F.count_if(F.col(rule) > cut).alias(f"above_{i}") for i, (rule, cut) in enumerate(tried)]))
-    counts = stage(counts, "cutoff-counts")
-
-    def strictest(rule: str, fits: Callable[[Column, float], Column]) -> Column:
-        return F.coalesce(*[F.when(fits(F.col(f"above_{i}"), cut), cut)
-                            for i, (r, cut) in enumerate(tried) if r == rule])
-
-    def proven(above: Column, cut: float) -> Column:
-        # Laxer cutoffs have no more texts above them, so they are proven as well.
-        return is_safe(above, F.col("total"), risk, F.col("allowed"))
+    texts = (measured.where(~base_failed()).join(good, "doc_id").groupBy("doc_id")
+             .agg(F.max(stratum()).alias("stratum"), *[F.max(F.expr(e)).alias(r) for r, e in RATES.items()]))
+    counts = stage(texts.groupBy("stratum").agg(F.count("*").alias("total"), *[
+        F.count_if(F.col(rule) > cut).alias(f"above_{i}") for i, (rule, cut) in enumerate(tried)]), "cutoff-counts")
+    allowed = F.lit(error / (len(CUTOFFS) * max(1, counts.count())))
 
-    together = counts.agg(
-        (F.lit(error) / (len(CUTOFFS) * (F.count("*") + 1))).alias("allowed"),
-        *[F.sum(c).alias(c) for c in counts.columns if c != "stratum"])
-    shared = together.select("allowed", *[strictest(rule, proven).alias(f"shared_{rule}") for rule in CUTOFFS])
-    alone = is_safe(F.lit(0).cast("long"), F.col("total"), risk, F.col("allowed"))
-
-    def cutoff(rule: str) -> Column:
-        agreed = strictest(rule, lambda above, cut: (F.col(f"shared_{rule}") <= cut) & (above <= risk * F.col("total")))
-        return F.when(alone, strictest(rule, proven)).otherwise(agreed).alias(f"max_{rule}")
+    def strictest(rule: str) -> Column:
+        # Laxer cutoffs have no more texts above them, so they are proven as well.
+        return F.coalesce(*[F.when(is_safe(F.col(f"above_{i}"), F.col("total"), risk, allowed), cut)
+                            for i, (r, cut) in enumerate(tried) if r == rule]).alias(f"max_{rule}")
 
-    return counts.join(F.broadcast(shared)).select("stratum", *[cutoff(rule) for rule in CUTOFFS])
+    return counts.select("stratum", *[strictest(rule) for rule in CUTOFFS])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ again, after a crash or by mistake, changes nothing.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import uuid
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from starmart.llm.tables import append_columns
 KEYS = ["source", "lang", "tokenizer"]
 # How these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's pattern search fails on far longer runs of white space than these.
+LONG_BLANK = 10_000
 DELTA_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long, attempt string"
 COMMIT_SCHEMA = "batch_id string, attempt string"
 
@@ -35,21 +39,50 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def number_of_tokens(encoding: tiktoken.Encoding, text: str | None, long_blank: int = LONG_BLANK) -> int:
+    """How many tokens a text has.
+
+    Very long runs of white space are encoded by themselves. A run is one piece
+    for the tokenizer too, but for its last character if text follows.
+    """
+    if not text:
+        return 0
+    total = at = 0
+    for blanks in _long_blanks(long_blank).finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        total += len(encoding.encode_to_numpy(text[at:blanks.start()]))
+        total += len(encoding._encode_single_piece(text[blanks.start():end]))
+        at = end
+    return total + len(encoding.encode_to_numpy(text[at:]))
+
+
+@lru_cache(maxsize=4)
+def _long_blanks(least: int) -> regex.Pattern:
+    return regex.compile(rf"\p{{White_Space}}{{{least},}}+")
+
+
+def tokenizer_name(path: str, ranks: str) -> str:
+    """The file's name and the start of its content's hash: a changed vocabulary is another tokenizer."""
+    return f"{os.path.basename(path).partition('.')[0]}-{hashlib.sha256(ranks.encode()).hexdigest()[:8]}"
+
+
 def count_tokens(documents: DataFrame, rank_files: list[str]) -> DataFrame:
     """doc_id, source, lang, tokenizer and tokens: a row for each document and rank file.
 
-    A tokenizer is named after its file. Null and empty texts have 0 tokens;
+    See ``tokenizer_name`` for the tokenizer's name. Texts may be of any length
+    and hold runs of white space of any length. Null and empty texts have 0 tokens;
     null sources and languages are kept as null and form their own totals.
     """
     contents = {}
     for path in rank_files:
         with open(path, encoding="ascii") as file:
-            contents[os.path.basename(path).partition(".")[0]] = file.read()
+            ranks = file.read()
+        contents[tokenizer_name(path, ranks)] = ranks
     shared = documents.sparkSession.sparkContext.broadcast(contents)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = batch.column("text").to_pylist()
-        counts = [[len(_encoding(ranks).encode_to_numpy(t)) if t else 0 for t in texts]
+        counts = [[number_of_tokens(_encoding(ranks), t) for t in texts]
                   for ranks in shared.value.values()]
         rows = [list(zip(shared.value, row, strict=True)) for row in zip(*counts, strict=True)]
         return [pa.array(rows, pa.map_(pa.string(), pa.int64()))]

@@ -33,10 +33,14 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # Smaller payloads are stored each time: a reference would save nothing.
 REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 20_000
-# The reader's step through a file, and the most that one header may take.
+# Files are about this large. A reader takes up to 2 GB, so none may come near that.
+FILE_BYTES = 256 * 1024 * 1024
+LARGEST_FILE_BYTES = 1800 * 1024 * 1024
+# Pages beyond this size go to files of their own, so that a few do not make all files small.
+LARGE_PAGE_BYTES = 1024 * 1024
+HEADER_BYTES = 1000
+# The reader's step through a file.
 CHUNK_BYTES = 4 * 1024 * 1024
-HEADER_BYTES = 65_536
 
 GZIP_START = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[0-9]\r\n")
@@ -47,7 +51,7 @@ RECORD_SCHEMA = ("path string, offset long, length long, record_type string, rec
 
 
 def archive_records(pages: DataFrame, date: str) -> DataFrame:
-    """One ``record`` string for every row of ``pages`` (page_id, url, html).
+    """``record``, a string, and whether it is ``large``, for every row of ``pages`` (page_id, url, html).
 
     Of pages with equal payloads of at least ``REVISIT_BYTES``, the one with the
     largest page_id is stored and the others refer to it. A null html is an
@@ -56,7 +60,8 @@ def archive_records(pages: DataFrame, date: str) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("payload"),
                          F.sha1(payload.cast("binary")).alias("digest"),
-                         F.octet_length(payload).cast("long").alias("bytes"))
+                         F.octet_length(payload).cast("long").alias("bytes"),
+                         (record_bytes() > LARGE_PAGE_BYTES).alias("large"))
     repeated = stage(pages.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
                      .agg(F.max("page_id").alias("stored"), F.count("*").alias("copies"))
                      .where("copies > 1").drop("copies"), "repeated-payloads")
@@ -81,7 +86,7 @@ def archive_records(pages: DataFrame, date: str) -> DataFrame:
             field("X-Payload-Length", F.col("bytes")))).otherwise(""),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length(block)),
-        F.lit(LINE), block).alias("record"))
+        F.lit(LINE), block).alias("record"), "large")
 
 
 def page_urn(page_id: Column) -> Column:
@@ -93,10 +98,29 @@ def page_of(urn: Column) -> Column:
     return F.nullif(F.regexp_extract(urn, r"^<?urn:page:(-?\d+)>?$", 1), F.lit("")).cast("long")
 
 
+def record_bytes() -> Column:
+    """About how many bytes a page's record takes, at most."""
+    return F.coalesce(F.octet_length("html"), F.lit(0)) + 3 * F.coalesce(F.octet_length("url"), F.lit(0)) + HEADER_BYTES
+
+
+def records_per_file(mean_bytes: float, most_bytes: int) -> int:
+    """Records that fill a file on average, and cannot overfill it even if all are the largest."""
+    return int(max(1, min(FILE_BYTES // mean_bytes, LARGEST_FILE_BYTES // most_bytes)))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str) -> None:
-    """Write ``pages`` as uncompressed WARC files into a new folder."""
-    (archive_records(pages, date).write.option("lineSep", RECORD_END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    """Write ``pages`` as uncompressed WARC files into a new folder.
+
+    Files stay under ``LARGEST_FILE_BYTES`` unless a single page is larger.
+    """
+    large = F.col("bytes") > LARGE_PAGE_BYTES
+    sizes = (pages.select(record_bytes().alias("bytes")).groupBy(large.alias("large"))
+             .agg(F.avg("bytes").alias("mean"), F.max("bytes").alias("most")).orderBy("large").collect())
+    records = archive_records(pages, date)
+    for size in sizes or [None]:
+        own = records if len(sizes) < 2 else records.where(F.col("large") == size.large)
+        (own.select("record").write.mode("append").option("lineSep", RECORD_END)
+         .option("maxRecordsPerFile", records_per_file(size.mean, size.most) if size else 0).text(folder))
 
 
 class _Window:
@@ -127,10 +151,14 @@ class Damaged(ValueError):
 
 def _read_record(window: _Window) -> tuple[int, dict]:
     """The plain record at the window's start, and its size."""
-    window.fill(HEADER_BYTES)
-    head_end = window.data.find(b"\r\n\r\n", 0, HEADER_BYTES)
-    if not window.data.startswith(b"WARC/1.") or head_end < 0:
-        raise Damaged("no version line or header end")
+    window.fill(START_BYTES)
+    if not window.data.startswith(b"WARC/1."):
+        raise Damaged("no version line")
+    searched = 0
+    while (head_end := window.data.find(b"\r\n\r\n", max(0, searched - 3))) < 0:
+        searched = len(window.data)
+        if not window.fill(searched + 1):
+            raise Damaged("the header does not end")
     fields = {}
     for line in bytes(window.data[:head_end]).split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")

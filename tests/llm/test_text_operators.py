@@ -74,16 +74,24 @@ def test_cutoffs_are_safe_and_strict(spark):
     assert quality_rules.judge(measured, none).where("kept").count() == 4000
 
 
-def test_small_languages_share_proven_cutoffs(spark):
+def test_each_language_proves_its_own_cutoffs(spark):
     sizes = {"en": 1000, "de": 300, "fr": 200, "zh": 20}
-    rows = [(lang, 100, 3000 if lang == "zh" else 400, 0, 0, 0) for lang, n in sizes.items() for _ in range(n)]
+    rows = [(lang, 100, 400, 0, 0, 0) for lang, n in sizes.items() for _ in range(n)]
     measured = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, " + ", ".join(
         f"{m} long" for m in quality_rules.MEASURES))
     good = measured.selectExpr("doc_id", "1 quality")
-    found = {r.stratum: r for r in quality_rules.fit_cutoffs(measured, good).collect()}
     strictest = min(quality_rules.CUTOFFS["symbols_per_word"])
-    assert {lang: r.max_symbols_per_word for lang, r in found.items()} == dict.fromkeys(sizes, strictest)
-    assert found["zh"].max_chars_per_word == 30.0, "its own good texts have long words"
+    want = {"en": strictest, "de": strictest, "fr": None, "zh": None}
+
+    def found(table, labels):
+        return {r.stratum: r.max_symbols_per_word for r in quality_rules.fit_cutoffs(table, labels).collect()}
+
+    assert found(measured, good) == want
+    # Repeated rows and labels are no further evidence; one bad label outweighs good ones.
+    for _ in range(2):
+        measured, good = measured.unionAll(measured), good.unionAll(good)
+    assert found(measured, good) == want
+    assert found(measured, good.unionAll(good.selectExpr("doc_id", "0 quality"))) == {}
 
 
 def test_binomial_test_is_exact(spark):
