@@ -37,14 +37,14 @@ SCORE_SCALE = 1_000_000
 COVERED_PERCENT = 50
 # Words that a worker reads before it passes its counts on, about 50 bytes each.
 MOST_READ = 3_000_000
-# Different words that fit into a third of a long.
+# Different words that fit into a third of a long, and the words read at a time.
 WORD_BITS = 21
+PART_WORDS = 1_000_000
 
 PIECE_END = b"\xff"  # no UTF-8 text holds this byte
 # A-Z become a-z, and the characters that end a piece its mark.
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else PIECE_END[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-EDGE_COLUMNS = ["first", "second", "third", "weight"]
-EDGE_SCHEMA = pa.schema([*[(name, pa.string()) for name in EDGE_COLUMNS[:3]], ("weight", pa.int64())])
+EDGE_SCHEMA = pa.schema([("node", pa.string()), ("next", pa.string()), ("weight", pa.int64())])
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -60,48 +60,54 @@ class _Numbers(dict):
         return number
 
 
-def _count(words: list[np.ndarray], vocabulary: pa.Array, lang: str) -> pa.RecordBatch:
-    """The edges of one language's texts, given as word numbers, with their weights."""
-    at = np.concatenate([*words, [0, 0]])
-    first, second, third = at[:-2], at[1:-1], at[2:]
-    keys = first << 2 * WORD_BITS | second << WORD_BITS | np.where(second > 0, third, 0)
-    keys, weights = np.unique(keys[first > 0], return_counts=True)
-    parts = [vocabulary.take(pa.array(keys >> shift & (1 << WORD_BITS) - 1)) for shift in (2 * WORD_BITS, WORD_BITS, 0)]
-    parts[0] = pc.binary_join_element_wise(parts[0], lang.encode(), b"\t")
-    return pa.RecordBatch.from_arrays([*[p.cast(pa.string()) for p in parts], pa.array(weights)], names=EDGE_COLUMNS)
+def _edges_from(words: np.ndarray, starts: int) -> np.ndarray:
+    """The edge that opens at each of the first ``starts`` words, as one number."""
+    words = np.append(words, [0, 0])
+    first, second, third = words[:starts], words[1:starts + 1], words[2:starts + 2]
+    edges = first << 2 * WORD_BITS | second << WORD_BITS | np.where(second > 0, third, 0)
+    return edges[first > 0]
+
+
+def _weigh(edges: list[np.ndarray], numbers: _Numbers, lang: str) -> pa.RecordBatch:
+    """The different edges of one language with their weights, in words again."""
+    vocabulary = pa.array([b"", *list(numbers)[1:]], pa.binary())
+    # In the order of the alphabet, neighbours look alike and take less to send.
+    order = pc.sort_indices(vocabulary)
+    place = np.argsort(order.to_numpy())
+    found, shifts, mask = np.concatenate(edges), (2 * WORD_BITS, WORD_BITS, 0), (1 << WORD_BITS) - 1
+    found, weights = np.unique(sum(place[found >> s & mask] << s for s in shifts), return_counts=True)
+    vocabulary = vocabulary.take(order)
+    first, second, third = (vocabulary.take(pa.array(found >> s & mask)) for s in shifts)
+    node = pc.binary_join_element_wise(first, pc.binary_join_element_wise(second, lang.encode(), b"\t"), b" ")
+    return pa.RecordBatch.from_arrays([node.cast(pa.string()), third.cast(pa.string()), pa.array(weights)], schema=EDGE_SCHEMA)
 
 
 def count_edges(documents: DataFrame) -> DataFrame:
-    """first, second, third and weight: what the words of ``documents`` (lang, text) lead to.
+    """node, next and weight: what the words of ``documents`` (lang, text) lead to.
 
     Every word counts once, with the two that follow it: an edge from the node of
     the first two words to that of the last two. Near the end of a piece, words
-    that are missing are empty, and the row counts pieces that end so. The first
-    word is followed by a tab and its language. A row may come up once for each
-    part of the texts. A null text has no words; a null lang is ``und``.
+    that are missing are empty, and the row counts pieces that end so. ``node``
+    has two words, a tab and their language, ``next`` the third word. A row may
+    come up once for each part of the texts. A null text has no words; a null
+    lang is ``und``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, read, size = _Numbers({PIECE_END: 0}), defaultdict(list), 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            vocabulary = pa.array([b"", *list(numbers)[1:]], pa.binary())
-            yield from (_count(words, vocabulary, lang) for lang, words in read.items())
-
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), utf8_values(batch, "text"), strict=True):
                 words = words_of(text)
-                for at in range(0, len(words), MOST_READ):
-                    # A part of a very long text takes along the two words that follow it.
-                    part = words[at:at + MOST_READ + 2]
-                    if size + len(part) > MOST_READ or len(numbers) + len(part) >= 1 << WORD_BITS:
-                        yield from counted()
+                for at in range(0, len(words), PART_WORDS):
+                    part = words[at:at + PART_WORDS + 2]
+                    if size > MOST_READ or len(numbers) + len(part) >= 1 << WORD_BITS:
+                        yield from (_weigh(edges, numbers, own) for own, edges in read.items())
                         numbers, read, size = _Numbers({PIECE_END: 0}), defaultdict(list), 0
                     found = np.fromiter(map(numbers.__getitem__, part), np.int64, len(part))
-                    read[UNKNOWN if lang is None else lang] += [found, np.zeros(1, np.int64)]
+                    read[UNKNOWN if lang is None else lang].append(_edges_from(found, min(len(part), PART_WORDS)))
                     size += len(part)
-        yield from counted()
+        yield from (_weigh(edges, numbers, own) for own, edges in read.items())
 
-    return documents.select("lang", "text").mapInArrow(run, "first string, second string, third string, weight long")
+    return documents.select("lang", "text").mapInArrow(run, "node string, next string, weight long")
 
 
 def phrase_counts(edges: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -119,20 +125,20 @@ def phrase_counts(edges: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             table = pa.Table.from_batches(parts, schema=EDGE_SCHEMA).combine_chunks()
             if not table.num_rows:
                 continue
-            same_node = _repeats(table["first"]) & _repeats(table["second"])
+            same_node = _repeats(table["node"])
             node_at = np.flatnonzero(~same_node)
-            edge_at = np.flatnonzero(~(same_node & _repeats(table["third"])))
+            edge_at = np.flatnonzero(~(same_node & _repeats(table["next"])))
             weights = table["weight"].to_numpy()
-            edges = table.take(edge_at).set_column(3, "weight", pa.array(np.add.reduceat(weights, edge_at)))
+            edges = table.take(edge_at).set_column(2, "weight", pa.array(np.add.reduceat(weights, edge_at)))
             nodes, flow = table.take(node_at), np.add.reduceat(weights, node_at)
             flow[0] += flow_before
             if batch is not None:
                 last = edges.slice(edges.num_rows - 1).combine_chunks().to_batches()[0]
                 flow_before = int(flow[-1]) - last.column("weight")[0].as_py()
                 edges, nodes, flow = edges.slice(0, edges.num_rows - 1), nodes.slice(0, len(flow) - 1), flow[:-1]
-            yield from _frequent(edges, nodes.set_column(3, "weight", pa.array(flow)), least)
+            yield from _frequent(edges, nodes.set_column(2, "weight", pa.array(flow)), least)
 
-    counted = (edges.repartition("first", "second").sortWithinPartitions("first", "second", "third")
+    counted = (edges.repartition("node").sortWithinPartitions("node", "next")
                .mapInArrow(run, "lang string, phrase string, words int, places long"))
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places"))
 
@@ -145,20 +151,29 @@ def _repeats(column: pa.ChunkedArray) -> np.ndarray:
 
 def _frequent(edges: pa.Table, nodes: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``phrase_counts`` from summed edges and nodes; a word's come in parts."""
-    edges = edges.filter((pc.field("weight") >= least) & (pc.field("third") != ""))
-    pairs = nodes.filter((pc.field("weight") >= least) & (pc.field("second") != ""))
-    words = nodes.group_by("first", use_threads=False).aggregate([("weight", "sum")]).rename_columns(["first", "weight"])
-    for size, table in ((3, edges), (2, pairs), (1, words)):
-        table = table.combine_chunks()
-        if not table.num_rows:
-            continue
-        columns = {name: table[name].chunk(0) for name in table.column_names}
-        first = pc.split_pattern(columns["first"], "\t", max_splits=1)
-        phrase = [pc.list_element(first, 0), *[columns[c] for c in ("second", "third")[:size - 1]]]
-        yield pa.RecordBatch.from_arrays([
-            pc.list_element(first, 1), pc.binary_join_element_wise(*phrase, " "),
-            pa.array(np.full(table.num_rows, size, np.int32)), columns["weight"]],
-            names=["lang", "phrase", "words", "places"])
+    edges = edges.filter((pc.field("weight") >= least) & (pc.field("next") != ""))
+    first, second, lang = _node_parts(edges)
+    yield _phrases(lang, [first, second, edges["next"]], edges["weight"])
+    first, second, lang = _node_parts(nodes)
+    words = pa.table({"first": first, "lang": lang, "weight": nodes["weight"]}).group_by(
+        ["first", "lang"], use_threads=False).aggregate([("weight", "sum")])
+    yield _phrases(words["lang"], [words["first"]], words["weight_sum"])
+    often = pc.and_(pc.greater_equal(nodes["weight"], least), pc.not_equal(second, ""))
+    yield _phrases(lang.filter(often), [first.filter(often), second.filter(often)], nodes["weight"].filter(often))
+
+
+def _node_parts(table: pa.Table) -> list[pa.ChunkedArray]:
+    """The first word, the second word and the language of every node."""
+    words = pc.split_pattern(table["node"], " ", max_splits=1)
+    rest = pc.split_pattern(pc.list_element(words, 1), "\t", max_splits=1)
+    return [pc.list_element(words, 0), pc.list_element(rest, 0), pc.list_element(rest, 1)]
+
+
+def _phrases(lang: pa.ChunkedArray, words: list[pa.ChunkedArray], places: pa.ChunkedArray) -> pa.RecordBatch:
+    size = pa.array(np.full(len(lang), len(words), np.int32))
+    table = pa.table({"lang": lang, "phrase": pc.binary_join_element_wise(*words, " "), "words": size, "places": places})
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type)
+                                       for c in table.columns], names=table.column_names)
 
 
 def _first_words(phrase: Column, words: int) -> Column:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from starmart.llm import collocations as co
 
 SCHEMA = "doc_id long, text string, lang string, node int, phrase string"
@@ -36,7 +38,10 @@ def _plain(rows, least, top):
     return found
 
 
-def test_phrases_equal_a_plain_count(spark):
+@pytest.mark.parametrize("part", [7, 1_000_000])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, part):
+    monkeypatch.setattr(co, "PART_WORDS", part)
+    monkeypatch.setattr(co, "MOST_READ", 20 * part)
     draw = random.Random(5)
     vocabulary = ["New", "york", "é", "the", "a", " b", "of"]
     rows = [(i, "".join(draw.choice(vocabulary) + draw.choice([" ", " ", "  ", "\t", ". ", "\r\n"])
