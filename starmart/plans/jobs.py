@@ -8,13 +8,16 @@ team schedules; the operators they compose live in ``starmart.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import schema
+from starmart.functions.keys import year_of_time_key
+from starmart.model import PROFIT_SUM, schema
 from starmart.operators import audit, cleanse, compare, cube, encoding, estimate, hierarchy, report, segments
 from starmart.operators.star import Star, repeated_fact_triples, surrogate_key_report
-from starmart.plans import load
+from starmart.plans import extend, load
 from starmart.plans.pipeline import Pipeline
 from starmart.session import work_dir
 from starmart.sources import warehouse
@@ -371,6 +374,48 @@ def compare_star_versions(spark: SparkSession, folder: str) -> DataFrame:
     return compare.compare_versions(stars[0].sales, stars[1].sales)
 
 
+# --- adding to a stored star ---------------------------------------------------
+
+def recover_rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused sales that the right charset or spelling of a name makes acceptable.
+
+    The star is loaded, and a new version of it takes the recovered sales in.
+    """
+    sources = read_sources(spark, folder)
+    base = load.load_star(sources, warehouse_root(spark)).folder
+    return extend.recover_rejects(sources, warehouse_root(spark), base).added.select(
+        "file_name", "line_no", "old_reason", "day", "shop", "article",
+        F.col("units_value").alias("units"), F.col("profit_value").alias("profit"))
+
+
+def load_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version's figures by sale year while quarter after quarter is added to the star.
+
+    The first version holds all files delivered before ``NEW_DELIVERIES``.
+    """
+    sources = read_sources(spark, folder)
+    files = sources.feed_lines.groupBy("file_name").agg(F.min("delivered_at").alias("_delivered"))
+    start = F.lit(NEW_DELIVERIES).cast("timestamp")
+    quarters = files.where(F.col("_delivered") >= start).select(quarter_end(F.col("_delivered")).alias("end")).distinct()
+    base, parts = None, []
+    for number, end in enumerate([start, *[F.timestamp_seconds(F.lit(r.end)) for r in quarters.orderBy("end").collect()]]):
+        delivered = files.where(F.col("_delivered") < end).select("file_name")
+        so_far = sources.replace(feed_lines=sources.feed_lines.join(delivered, "file_name", "left_semi"))
+        added = extend.load_new_files(so_far, warehouse_root(spark), base)
+        base = added.outcome.folder
+        year = year_of_time_key(F.col("time_id")).alias("year")
+        parts.append(warehouse.read_table(spark, base, "fact_sales").groupBy(year).agg(
+            F.count("*").alias("records"), F.sum("units").alias("units"), F.sum("profit").cast(PROFIT_SUM).alias("profit"))
+            .select(F.lit(number).alias("version"), "*", F.col("year").isin(added.years).alias("changed")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def quarter_end(moment: Column) -> Column:
+    """The second at which the UTC calendar quarter of a timestamp ends."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+    return F.unix_date(F.add_months(F.trunc(day, "quarter"), 3)).cast("long") * 86400
+
+
 # --- comparisons -----------------------------------------------------------------
 
 def compare_years(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ class Pipeline:
     sources: Sources
     # A written copy of ``classified``; when set, the star is derived from it.
     staged: DataFrame | None = None
+    # Set when the feed has each line once already, as files on disk do.
+    lines_are_distinct: bool = False
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str) -> "Pipeline":
@@ -34,7 +36,8 @@ class Pipeline:
     @cached_property
     def lines(self) -> DataFrame:
         """All distinct feed lines, scanned; non-records are flagged, not dropped."""
-        return scan_lines(distinct_lines(self.sources.feed_lines))
+        lines = self.sources.feed_lines
+        return scan_lines(lines if self.lines_are_distinct else distinct_lines(lines))
 
     @cached_property
     def records(self) -> DataFrame:

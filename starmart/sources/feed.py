@@ -7,11 +7,14 @@ once. Line 1 of each file is its header and empty lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.charsets import decode_single_byte, decode_text
 from starmart.functions.parsing import drop_trailing_cr, field, split_fields
+from starmart.session import broadcast_if_small, work_dir
 
 FEED_CHARSET = "ISO-8859-2"
 FIELD_NAMES = ("date", "shop", "article", "units", "profit")
@@ -66,27 +69,39 @@ def scan_lines(lines: DataFrame, charset: str = FEED_CHARSET) -> DataFrame:
     )
 
 
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files as ``feed_lines`` rows: file_name, line_no, delivered_at, raw.
 
-    Files are read as bytes, so any charset survives; lines are split on
-    ``\\n`` through an ISO-8859-1 round trip, which maps bytes one to one.
-    ``delivered_at`` is the file's modification time. Each file is read by
-    one task (line numbers need the whole file); the files of a delivery are
-    spread over the cluster.
+    A file of any size is read in parallel, in blocks. Only the end of a block
+    shows how many lines it holds, so the lines are written once to the work
+    folder, each with its place in its block; the blocks before give the rest of
+    its number. A line ends at each ``\\n`` and nowhere else, and keeps its bytes
+    whatever the charset. ``delivered_at`` is the file's modification time.
     """
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = files.select(
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.posexplode(F.split(body, "\n", -1)).alias("position", "line"),
-    )
-    return lines.select(
-        "file_name",
-        (F.col("position") + 1).cast("long").alias("line_no"),
-        "delivered_at",
-        F.encode(F.col("line"), "ISO-8859-1").alias("raw"),
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),  # gapless within a block
+        F.col("value").cast("binary").alias("raw"),
     )
+    target = f"{work_dir(spark)}/starmart/feed-files/{uuid.uuid4().hex}"
+    lines.write.parquet(target)
+    stored = spark.read.schema(lines.schema).parquet(target)
+
+    file = Window.partitionBy("file_name")
+    blocks = (stored.groupBy("file_name", "block", "file_bytes")
+              .agg(F.count("*").alias("lines"), F.min("place").alias("first"),
+                   F.sum(F.octet_length("raw") + 1).alias("bytes"))
+              .select("file_name", "block", "first",
+                      (F.sum("lines").over(file.orderBy("block")) - F.col("lines")).alias("before"),
+                      # The text reader leaves out a byte-order mark: three bytes are missing then.
+                      (F.col("file_bytes") - F.sum("bytes").over(file) >= 2).alias("marked")))
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    mark = F.when(F.col("marked") & (F.col("line_no") == 1), F.lit(BYTE_ORDER_MARK)).otherwise(F.lit(b""))
+    return (stored.join(broadcast_if_small(blocks), ["file_name", "block"]).withColumn("line_no", line_no)
+            .select("file_name", "line_no", "delivered_at", F.concat(mark, F.col("raw")).alias("raw")))

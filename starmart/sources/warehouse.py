@@ -7,6 +7,7 @@ Layout under a warehouse root::
     <root>/versions/<version>/dim_time/
     <root>/versions/<version>/fact_sales/year=<yyyy>/   (partitioned by sale year)
     <root>/versions/<version>/rejects/
+    <root>/versions/<version>/fact_years/               (only where years are shared)
     <root>/published/                                   (append-only manifest)
 
 A load writes a new version folder next to the current one, audits it, and
@@ -15,6 +16,10 @@ take the highest published version. The append is a single Spark commit, so
 readers switch to the new version in one step and never see a version whose
 audit failed, a partly written version, or leftovers of a stopped run; the
 previous version stays readable throughout.
+
+A version that only adds sales writes the facts of the years that gain any, and
+lists in ``fact_years`` where the facts of every year lie, in its own folder or an
+earlier version's.
 """
 
 from __future__ import annotations
@@ -22,8 +27,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.keys import year_of_time_key
 from starmart.model import REJECTS, STAR_SCHEMAS, schema
@@ -31,6 +38,7 @@ from starmart.model import REJECTS, STAR_SCHEMAS, schema
 # Tables in write order: dimensions before facts, the quarantine last.
 WRITE_ORDER = ("dim_location", "dim_product", "dim_time", "fact_sales", "rejects")
 TABLE_SCHEMAS = {**STAR_SCHEMAS, "rejects": REJECTS}
+FACT_YEARS = schema("year int, folder string")
 MANIFEST = schema("version string, published_at timestamp")
 
 
@@ -63,16 +71,39 @@ def read_table(spark: SparkSession, folder: str, name: str,
     ``years`` limits the facts to these sale years; other years' files are not read.
     """
     table_schema = TABLE_SCHEMAS[name]
-    if name == "fact_sales":
-        with_year = schema(
-            "product_id long, location_id long, time_id long, units int, "
-            "profit decimal(18,2), year int"
-        )
-        facts = spark.read.schema(with_year).parquet(f"{folder}/{name}")
-        if years is not None:
-            facts = facts.where(F.col("year").isin(years))
-        return facts.select(*table_schema.fieldNames())
-    return spark.read.schema(table_schema).parquet(f"{folder}/{name}")
+    if name != "fact_sales":
+        return spark.read.schema(table_schema).parquet(f"{folder}/{name}")
+    shared = _stored_fact_years(spark, folder)
+    if shared is not None:
+        folders = [path for year, path in shared.items() if years is None or year in years]
+        return spark.read.schema(table_schema).parquet(*folders) if folders else spark.createDataFrame([], table_schema)
+    with_year = T.StructType([*table_schema.fields, T.StructField("year", T.IntegerType())])
+    facts = spark.read.schema(with_year).parquet(f"{folder}/{name}")
+    if years is not None:
+        facts = facts.where(F.col("year").isin(years))
+    return facts.select(*table_schema.fieldNames())
+
+
+def _stored_fact_years(spark: SparkSession, folder: str) -> dict[int, str] | None:
+    try:
+        return {r.year: r.folder for r in spark.read.schema(FACT_YEARS).parquet(f"{folder}/fact_years").collect()}
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def fact_years(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Where the facts of each sale year of a version lie."""
+    shared = _stored_fact_years(spark, folder)
+    if shared is not None:
+        return shared
+    years = spark.read.schema(schema("year int")).parquet(f"{folder}/fact_sales").distinct().collect()
+    return {r.year: f"{folder}/fact_sales/year={r.year}" for r in years}
+
+
+def write_fact_years(spark: SparkSession, folder: str, folders: dict[int, str]) -> None:
+    spark.createDataFrame(sorted(folders.items()), FACT_YEARS).coalesce(1).write.parquet(f"{folder}/fact_years")
 
 
 def read_tables(spark: SparkSession, folder: str, names=WRITE_ORDER) -> dict[str, DataFrame]:

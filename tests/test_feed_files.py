@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+from starmart.plans.load import load_sales_file
 from starmart.plans.pipeline import Pipeline
 from starmart.sources.feed import read_feed_files
-from starmart.sources.tables import SOURCE_SCHEMAS
+from starmart.sources.tables import SOURCE_SCHEMAS, read_sources
 
 from . import brute
 from .conftest import data_root
@@ -48,3 +50,39 @@ def test_load_from_files_equals_load_from_table(spark):
     from_files = Pipeline(from_table.sources.replace(feed_lines=read_feed_files(spark, folder)))
     want = sorted(map(tuple, from_table.outcome_counts().collect()))
     assert sorted(map(tuple, from_files.outcome_counts().collect())) == want
+
+
+def test_one_file_is_numbered_across_its_parts(spark):
+    """A made-up file with a byte-order mark, blank lines, any bytes and long lines."""
+    folder = tempfile.mkdtemp(prefix="starmart-files-")
+    draw = random.Random(4)
+    lines = [draw.randbytes(draw.choice([0, 1, 20, 300])).replace(b"\n", b"") for _ in range(5_000)]
+    lines[0], lines[-1] = b"\xef\xbb\xbfhead", b"last"
+    for name, end in (("a.csv", b""), ("b.csv", b"\n")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"\n".join(lines) + end)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        parts = spark.read.text(folder).rdd.getNumPartitions()
+        rows = read_feed_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert parts > 10
+    for name in ("a.csv", "b.csv"):
+        own = {r.line_no: bytes(r.raw) for r in rows if r.file_name.endswith(name)}
+        assert [own[i + 1] for i in range(len(own))] == lines
+
+
+def test_load_of_one_file_judges_each_record(spark, odd):
+    folder, root = (tempfile.mkdtemp(prefix="starmart-files-") for _ in range(2))
+    records, *_ = brute.load(odd)
+    texts = [";".join(f"|{x.replace('|', '||')}|" for x in r.fields) for r in records]
+    with open(os.path.join(folder, "one.csv"), "wb") as f:
+        f.write("\n".join(["date;shop;article;units;profit", *texts]).encode("iso8859_2"))
+    outcome, judged = load_sales_file(read_sources(spark, odd), folder, root, f"{root}/judged")
+    got = {r.line_no: (r.date, r.shop, r.profit, r.reject_reason) for r in judged.collect()}
+    assert got == {i + 2: (r.field(0), r.field(1), r.field(4), r.reason) for i, r in enumerate(records)}
+    rows = {r.table_name: r.rows for r in outcome.summary.collect()}
+    assert rows["fact_sales"] == sum(r.reason is None for r in records)
+    assert rows["fact_sales"] + rows["rejects"] == len(records)
