@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import year_of_time_key
 from starmart.model import PROFIT_SUM, schema
-from starmart.operators import audit, cleanse, compare, cube, encoding, estimate, hierarchy, report, segments
+from starmart.operators import (
+    audit,
+    cleanse,
+    compare,
+    cube,
+    encoding,
+    estimate,
+    hierarchy,
+    report,
+    returns,
+    segments,
+    silence,
+)
 from starmart.operators.star import Star, repeated_fact_triples, surrogate_key_report
 from starmart.plans import extend, load
 from starmart.plans.pipeline import Pipeline
@@ -428,6 +440,18 @@ def class_margins(spark: SparkSession, folder: str) -> DataFrame:
     return compare.class_margins(_pipeline(spark, folder).sales)
 
 
+# --- returns and silences ----------------------------------------------------
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each returned unit with the sale that it takes back, or with none."""
+    return returns.match_returns(_pipeline(spark, folder).accepted)
+
+
+def silent_shops(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of 30 or more business days on which a shop sold nothing."""
+    return silence.silent_shops(_pipeline(spark, folder).sales)
+
+
 # --- encoding --------------------------------------------------------------
 
 def encoding_profile(spark: SparkSession, folder: str) -> DataFrame:
