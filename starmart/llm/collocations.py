@@ -31,6 +31,7 @@ from starmart.llm.tables import stage, utf8_values
 EDGE_WORDS = 3
 LEAST_COUNT = 10
 TOP_PHRASES = 2_000
+RANK_SLICES = 64
 UNKNOWN = "und"
 SCORE_SCALE = 1_000_000
 # A phrase goes if a longer one holds it in at least this share of its places.
@@ -254,9 +255,11 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, top: int = TOP_
     """
     counts = stage(phrase_counts(count_edges(documents), least), "phrase-counts")
     kept = drop_covered(cut_scores(counts), counts)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of each slice hold the best of all, so no task ranks all phrases of a language.
+    for groups in (["lang", F.pmod(F.hash("phrase"), F.lit(RANK_SLICES))], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     total = counts.where("words = 1").groupBy("lang").agg(F.sum("places").alias("n"))
-    return (best.join(total, "lang").join(unary_paths(counts), ["lang", "phrase"], "left")
+    return (kept.join(total, "lang").join(unary_paths(counts), ["lang", "phrase"], "left")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score",
                     F.coalesce("path_words", F.col("words").cast("long")).alias("path_words")))
