@@ -156,31 +156,34 @@ def _finest_grain(sales: DataFrame) -> DataFrame:
     twelve level columns yields one row per (shop, article, day) and every
     view can be computed from this aggregate.
     """
-    levels = [lvl for h in HIERARCHIES for lvl in h.levels]
+    levels = [lvl for h in HIERARCHIES for lvl in h.levels if lvl in sales.columns]
     return sales.groupBy(*levels).agg(*_sums())
 
 
-def all_views(sales: DataFrame) -> DataFrame:
-    """All 64 rollup views in one aggregation.
+def every_view() -> list[tuple[str, str, str]]:
+    """The 64 views: one level each of location, product and time."""
+    return list(cartesian(*[h.levels for h in HIERARCHIES]))
+
+
+def all_views(sales: DataFrame, views: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """All 64 rollup views, or just the given ones, in one aggregation.
 
     Every view needs the grouping sets (L, P, T), (L, P), (L) and (); across
     all views these are 64 + 16 + 4 + 1 = 85 distinct sets, computed in one
     grouping-sets aggregate over the finest-grain sums. Each result row is
     then fanned out to the views it belongs to: an (L, P) subtotal to the
     four views that differ only in time, an (L) subtotal to sixteen, the
-    grand total to all 64.
+    grand total to all 64. ``sales`` may lack levels that no view asks for.
     """
-    loc_levels, prod_levels, time_levels = (h.levels for h in HIERARCHIES)
+    views = every_view() if views is None else views
     finest = _finest_grain(sales)
-    all_cols = [*loc_levels, *prod_levels, *time_levels]
+    all_cols = [level for h in HIERARCHIES for level in h.levels if level in sales.columns]
 
-    sets: list[tuple[str, ...]] = []
-    for l, p, t in cartesian(loc_levels, prod_levels, time_levels):
-        sets.append((l, p, t))
-    for l, p in cartesian(loc_levels, prod_levels):
-        sets.append((l, p))
-    for l in loc_levels:
-        sets.append((l,))
+    # The views that each grouping set belongs to, with the set's grouping_id there.
+    views_of: dict[tuple[str, ...], list[tuple[str, str, str, int]]] = {}
+    for view in views:
+        for kept, grouping_id in ((3, 0), (2, 1), (1, 3)):
+            views_of.setdefault(view[:kept], []).append((*view, grouping_id))
 
     # grouping_id bit i (from the left of all_cols) is 1 when column i is rolled up.
     def gid(group: tuple[str, ...]) -> int:
@@ -189,54 +192,41 @@ def all_views(sales: DataFrame) -> DataFrame:
             bits = (bits << 1) | (0 if c in group else 1)
         return bits
 
-    views_of: dict[int, list[tuple[str, str, str, int]]] = {}
-    for group in sets:
-        l = group[0]
-        if len(group) == 3:
-            views_of[gid(group)] = [(l, group[1], group[2], 0)]
-        elif len(group) == 2:
-            views_of[gid(group)] = [(l, group[1], t, 1) for t in time_levels]
-        else:
-            views_of[gid(group)] = [(l, p, t, 3) for p in prod_levels for t in time_levels]
-    total_views = [(l, p, t, 7) for l in loc_levels for p in prod_levels for t in time_levels]
-
     grouped = (
-        finest.groupingSets([list(s) for s in sets], *all_cols)
+        finest.groupingSets([list(s) for s in views_of], *all_cols)
         .agg(*_sums(), F.grouping_id().alias("_gid"))
     )
     view_type = "array<struct<l:string,p:string,t:string,g:int>>"
+
+    def as_array(rows: list[tuple[str, str, str, int]]) -> F.Column:
+        return F.array(*[F.struct(F.lit(a).alias("l"), F.lit(b).alias("p"), F.lit(c).alias("t"), F.lit(d).alias("g"))
+                         for a, b, c, d in rows]).cast(view_type)
+
     mapping = F.create_map(*[
-        item for g, views in views_of.items()
-        for item in (F.lit(g).cast("long"),
-                     F.array(*[F.struct(F.lit(a).alias("l"), F.lit(b).alias("p"),
-                                        F.lit(c).alias("t"), F.lit(d).alias("g"))
-                               for a, b, c, d in views]).cast(view_type))
-    ])
+        item for group, rows in views_of.items() for item in (F.lit(gid(group)).cast("long"), as_array(rows))])
     subtotal_rows = grouped.withColumn("_view", F.explode(mapping[F.col("_gid")]))
     total = finest.agg(*_sums()).select(
         *[F.lit(None).cast(finest.schema[c].dataType).alias(c) for c in all_cols],
         *MEASURES,
         F.lit(-1).cast("long").alias("_gid"),
-        F.explode(F.array(*[
-            F.struct(F.lit(a).alias("l"), F.lit(b).alias("p"), F.lit(c).alias("t"),
-                     F.lit(d).alias("g"))
-            for a, b, c, d in total_views]).cast(view_type)).alias("_view"),
+        F.explode(as_array([(*view, 7) for view in views])).alias("_view"),
     )
     rows = subtotal_rows.unionByName(total)
 
-    def value(level_col: str, choices: tuple[str, ...]) -> F.Column:
+    def value(level_col: str, hierarchy: Hierarchy) -> F.Column:
         expr = F.lit(None).cast("string")
-        for c in choices:
-            expr = F.when(F.col(level_col) == c, _as_text(c)).otherwise(expr)
+        for c in hierarchy.levels:
+            if c in all_cols:
+                expr = F.when(F.col(level_col) == c, _as_text(c)).otherwise(expr)
         return expr
 
     return rows.select(
         F.col("_view.l").alias("location_level"),
         F.col("_view.p").alias("product_level"),
         F.col("_view.t").alias("time_level"),
-        value("_view.l", loc_levels).alias("location"),
-        value("_view.p", prod_levels).alias("product"),
-        value("_view.t", time_levels).alias("time"),
+        value("_view.l", LOCATION).alias("location"),
+        value("_view.p", PRODUCT).alias("product"),
+        value("_view.t", TIME).alias("time"),
         F.col("profit").cast("decimal(28,2)").alias("profit"),
         F.col("units").cast("long").alias("units"),
         F.col("_view.g").alias("grouping_id"),

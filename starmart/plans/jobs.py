@@ -29,7 +29,7 @@ from starmart.operators import (
     silence,
 )
 from starmart.operators.star import Star, repeated_fact_triples, surrogate_key_report
-from starmart.plans import extend, load
+from starmart.plans import extend, levels, load
 from starmart.plans.pipeline import Pipeline
 from starmart.session import work_dir
 from starmart.sources import warehouse
@@ -372,6 +372,13 @@ def stored_year_rollups(spark: SparkSession, folder: str) -> DataFrame:
     return cube.year_rollups(_load_and_read(spark, folder).sales)
 
 
+def store_cube_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """All 64 views answered from stored aggregates: their rows, losses, and rows read."""
+    target = f"{work_dir(spark)}/starmart/levels/{warehouse.new_version()}"
+    stored = levels.write_levels(_load_and_read(spark, folder).sales, target)
+    return levels.view_report(stored.all_views())
+
+
 # Deliveries from this day on are what the new version adds to the old one.
 NEW_DELIVERIES = "2019-01-01 00:00:00+00:00"
 
