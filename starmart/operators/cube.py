@@ -231,3 +231,47 @@ def all_views(sales: DataFrame, views: list[tuple[str, str, str]] | None = None)
         F.col("units").cast("long").alias("units"),
         F.col("_view.g").alias("grouping_id"),
     )
+
+
+def distinct_articles(sales: DataFrame) -> DataFrame:
+    """How many different articles were sold in every row of the views above article level.
+
+    There are 48 such views, by category, family or class. Their rows and columns are
+    those of ``all_views``, with ``articles`` in place of the sums. Counts of shops or
+    days cannot be added up, since one article sells in many. So each article is first
+    kept once per place and time, at every pair of their levels, and then counted. An
+    article name has one category, family and class, so a kept row counts at all three.
+    Repeated articles go within each task, before anything is shuffled; counts are exact.
+    """
+    products = PRODUCT.levels[:-1]
+    once = sales.select(*LOCATION.levels, *TIME.levels, *products, "article").distinct()
+    nothing = F.lit(None).cast("string")
+
+    def scope(place: str, time: str | None) -> F.Column:
+        """A sale's place and time at these levels; without a time for subtotals."""
+        return F.struct(F.lit(place).alias("location_level"), (F.lit(time) if time else nothing).alias("time_level"),
+                        _as_text(place).alias("location"), (_as_text(time) if time else nothing).alias("time"))
+
+    scopes = F.array(*[scope(place, time) for place in LOCATION.levels for time in (*TIME.levels, None)])
+    sold = once.select(F.inline(scopes), *products, "article").distinct()
+
+    levels = [F.struct(F.lit(p).alias("product_level"), F.col(p).alias("product")) for p in products]
+    over_all = F.struct(nothing.alias("product_level"), nothing.alias("product"))
+    no_time = F.col("time_level").isNull()
+    counted = sold.select("location_level", "time_level", "location", "time", F.inline(
+        F.when(no_time, F.array(*levels, over_all)).otherwise(F.array(*levels)))).groupBy(
+        "location_level", "product_level", "time_level", "location", "product", "time").agg(F.count("*").alias("articles"))
+    no_product = F.col("product_level").isNull()
+    rows = counted.withColumn("grouping_id", F.when(no_product, 3).when(no_time, 1).otherwise(0))
+    total = once.select("article").distinct().agg(F.count("*").alias("articles")).select(
+        F.explode(F.array(*map(F.lit, LOCATION.levels))).alias("location_level"),
+        *[nothing.alias(c) for c in ("product_level", "time_level", "location", "product", "time")],
+        "articles", F.lit(7).alias("grouping_id"))
+
+    def each(column: str, names: tuple[str, ...]) -> F.Column:
+        """A subtotal belongs to the views of all levels that it sums over."""
+        return F.explode(F.when(F.col(column).isNull(), F.array(*map(F.lit, names))).otherwise(F.array(column))).alias(column)
+
+    return (rows.unionByName(total).withColumn("product_level", each("product_level", products))
+            .withColumn("time_level", each("time_level", TIME.levels))
+            .select("location_level", "product_level", "time_level", "location", "product", "time", "grouping_id", "articles"))

@@ -228,6 +228,11 @@ def cube_all_views(spark: SparkSession, folder: str) -> DataFrame:
     return cube.all_views(_pipeline(spark, folder).sales)
 
 
+def distinct_articles_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different articles were sold in every row of the 48 views above article level."""
+    return cube.distinct_articles(_pipeline(spark, folder).sales)
+
+
 # --- cross table -----------------------------------------------------------
 
 def first_articles(spark: SparkSession, folder: str) -> DataFrame:
