@@ -56,6 +56,33 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(~same).select(*keys, change.alias("change"), *columns))
 
 
+def changed_members(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Shops and articles that two stored versions have in different places, or only one of them has.
+
+    ``old`` and ``new`` are the versions' tables by name. ``change`` is 'added',
+    'removed' or 'changed'; ``old_records`` and ``records`` count the member's sales,
+    0 where it is absent.
+    """
+    def members(tables: dict[str, DataFrame], dimension: str, key: str, name: str, place: str, records: str) -> DataFrame:
+        table = tables[dimension]
+        sales = tables["fact_sales"].groupBy(key).agg(F.count("*").alias("_sales"))
+        attributes = F.struct(*[c for c in table.columns if c not in (key, name)])
+        return (table.join(sales, key, "left").groupBy(F.col(name).alias("name"))
+                .agg(F.array_sort(F.collect_set(attributes)).alias(place),
+                     F.coalesce(F.sum("_sales"), F.lit(0)).alias(records)))
+
+    def changed(kind: str, dimension: str, key: str) -> DataFrame:
+        both = members(old, dimension, key, kind, "_before", "old_records").join(
+            members(new, dimension, key, kind, "_now", "records"), "name", "full")
+        change = (F.when(F.col("_before").isNull(), "added").when(F.col("_now").isNull(), "removed")
+                  .when(F.col("_before") != F.col("_now"), "changed"))
+        return (both.select(F.lit(kind).alias("kind"), "name", change.alias("change"),
+                            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("old_records", "records")])
+                .where("change is not null"))
+
+    return changed("shop", "dim_location", "location_id").unionByName(changed("article", "dim_product", "product_id"))
+
+
 def class_margins(sales: DataFrame) -> DataFrame:
     """Profit as a share of list-price revenue per product group.
 

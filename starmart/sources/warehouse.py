@@ -84,15 +84,21 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return facts.select(*table_schema.fieldNames())
 
 
-def _stored_fact_years(spark: SparkSession, folder: str) -> dict[int, str] | None:
+def read_if_stored(spark: SparkSession, path: str, table_schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if there is none."""
     try:
-        return {r.year: r.folder for r in spark.read.schema(FACT_YEARS).parquet(f"{folder}/fact_years").collect()}
+        return spark.read.schema(table_schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def _stored_fact_years(spark: SparkSession, folder: str) -> dict[int, str] | None:
+    stored = read_if_stored(spark, f"{folder}/fact_years", FACT_YEARS)
+    return None if stored is None else {r.year: r.folder for r in stored.collect()}
+
+
 def fact_years(spark: SparkSession, folder: str) -> dict[int, str]:
     """Where the facts of each sale year of a version lie."""
     shared = _stored_fact_years(spark, folder)
