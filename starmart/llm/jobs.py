@@ -58,15 +58,19 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, and each document's slot in its shard."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    sharded = sharding.assign_shards(
-        documents, sharding.text_key(F.col("text"), F.col("doc_id")), size)
-    return sharded.select(
+    """Eight shards of nearly equal bytes, and each document's slot in its shard.
+
+    Only sizes and checksums are shuffled, never the texts.
+    """
+    text = F.col("text")
+    documents = read_table(spark, folder, "documents").select(
         "doc_id",
-        size.alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        sharding.text_key(text, F.col("doc_id")).alias("key"),
+    )
+    return sharding.assign_shards(documents, F.col("key"), F.col("size")).select(
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

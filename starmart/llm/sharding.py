@@ -67,6 +67,16 @@ def range_of(key: Column, splitters: np.ndarray) -> Column:
     return locate(key)
 
 
+def in_ranges(key: Column, splitters: np.ndarray, chosen: np.ndarray) -> Column:
+    """Whether one of the ``chosen`` ranges holds the key."""
+
+    @F.pandas_udf("boolean")
+    def inside(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.isin(np.searchsorted(splitters, keys.to_numpy(), side="right"), chosen))
+
+    return inside(key)
+
+
 def measure_ranges(keys: DataFrame, splitters: np.ndarray) -> pd.DataFrame:
     """Exact bytes, rows and key span of every range that has rows."""
     found = (keys.groupBy(range_of(F.col("key"), splitters).alias("range"))
@@ -88,12 +98,13 @@ def find_ranges(keys: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFrame]
         overfull = ranges[(ranges.bytes > 2 * target) & (ranges.low < ranges.high)]
         if overfull.empty:
             break
-        inside = keys.where(range_of(F.col("key"), splitters).isin(overfull.range.tolist()[:1000]))
+        inside = keys.where(in_ranges(F.col("key"), splitters, overfull.range.to_numpy()))
         sample = pd.DataFrame(draw_sample(inside, per_byte, seed), columns=["key", "weight"])
         owner = np.searchsorted(splitters, sample.key.to_numpy(dtype=np.int64), side="right")
+        drawn = {own: list(rows.itertuples()) for own, rows in sample.groupby(owner)}
         finer = [splitters, overfull.high.to_numpy(dtype=np.int64)]
         for own, size in zip(overfull.range, overfull.bytes, strict=True):
-            finer.append(quantile_keys(list(sample[owner == own].itertuples()), int(size // target) + 1))
+            finer.append(quantile_keys(drawn.get(own, []), int(size // target) + 1))
         splitters = np.unique(np.concatenate(finer))
         ranges = measure_ranges(keys, splitters)
     return splitters, ranges
@@ -130,5 +141,9 @@ def assign_shards(records: DataFrame, key: Column, size: Column, shards: int = S
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard to its own folder below ``path``, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write each shard to its own folder below ``path``, every file in slot order.
+
+    The rows stay in the tasks that numbered them, so a shard is written by many
+    tasks at once and no text moves a second time. ``slot`` orders the whole shard.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

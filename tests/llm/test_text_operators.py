@@ -204,6 +204,21 @@ def test_shards_are_even_and_gapless(spark, docs):
             assert max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_written_shards_hold_every_row_in_order(spark, docs, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    # A sample this small leaves ranges overfull, so that they are split again.
+    monkeypatch.setattr(sharding, "SAMPLE_PER_RANGE", 0.2)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    sharded = sharding.assign_shards(docs, sharding.text_key(F.col("text"), F.col("doc_id")), size, 3)
+    sharding.write_shards(sharded, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter(map(tuple, written.drop("shard", "slot").collect())) == Counter(map(tuple, docs.collect()))
+    for folder in (tmp_path / "shards").glob("shard=*"):
+        slots = [[r.slot for r in spark.read.parquet(str(file)).collect()] for file in folder.glob("*.parquet")]
+        assert all(own == sorted(own) for own in slots)
+        assert sorted(sum(slots, [])) == list(range(sum(map(len, slots))))
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs):
     rng = random.Random(8)
     base = [rng.getrandbits(64) for _ in range(60)]
