@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.model import HIERARCHIES, PROFIT
+from starmart.operators.cube import all_views
 from starmart.plans import jobs
 
 from .conftest import data_root
@@ -62,3 +65,14 @@ def test_large_lookups_fall_back_to_shuffle_joins(spark):
     finally:
         spark.conf.unset("starmart.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_groups_of_all_views_are_shuffled_only_as_sums_of_sales(spark):
+    """Groups that name an article, day, shop or state are whole within a task."""
+    names = [F.concat(F.lit(level), F.col("id")).alias(level) for h in HIERARCHIES for level in h.levels]
+    views = all_views(spark.range(9).select(*names, F.lit(1).alias("units"), F.lit(2).cast(PROFIT).alias("profit")))
+    plan = views._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(article" in line for line in shuffles)
+    assert not any("grouping_id" in line or "_member" in line for line in shuffles)
+    assert sum("_set" in line for line in shuffles) == 1
