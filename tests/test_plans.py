@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.model import HIERARCHIES, PROFIT
-from starmart.operators.cube import all_views
+from starmart.operators.cube import all_views, distinct_articles
 from starmart.plans import jobs
 
 from .conftest import data_root
@@ -76,3 +76,13 @@ def test_groups_of_all_views_are_shuffled_only_as_sums_of_sales(spark):
     assert any("hashpartitioning(article" in line for line in shuffles)
     assert not any("grouping_id" in line or "_member" in line for line in shuffles)
     assert sum("_set" in line for line in shuffles) == 1
+
+
+def test_articles_are_counted_where_their_sales_are_gathered(spark):
+    """Only counts per land and region are shuffled with the row that they belong to."""
+    names = [F.concat(F.lit(level), F.col("id")).alias(level) for h in HIERARCHIES for level in h.levels]
+    counts = distinct_articles(spark.range(9).select(*names))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("location_level" in line for line in shuffles) == 1
+    assert not any("_member" in line for line in shuffles)
