@@ -111,7 +111,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = C
                 data = encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(data), width)):
                     part = data[at:at + width]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part),
+                                 part if keep_ids else None))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             arrays = [pa.array(c, t) for c, t in zip(columns, (
                 batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=False)]

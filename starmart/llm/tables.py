@@ -91,9 +91,9 @@ def append_columns(df: DataFrame, added: str,
     return df.mapInArrow(run, schema).toDF(*result)
 
 
-def utf8_values(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
-    """A text column as UTF-8 bytes; null stays None."""
-    return batch.column(name).cast(pa.binary()).to_pylist()
+def utf8_values(batch: pa.RecordBatch, name: str) -> Iterator[bytes | None]:
+    """A text column as UTF-8 bytes, one at a time to save memory; null stays None."""
+    return (value.as_py() for value in batch.column(name).cast(pa.binary()))
 
 
 def id_remainder(column: str, divisor: int) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -84,9 +84,7 @@ class PieceEncoder:
     """Texts to token ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
         parts = json.loads(definition)
         self.latin = LatinEncoder(parts) if LatinEncoder.fits(parts) else None
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
@@ -117,6 +115,14 @@ class PieceEncoder:
         return (self.latin is not None and PLAIN_LATIN.fullmatch(text) is not None
                 and not any(token in text for token in self.special))
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, built at the first piece that needs it."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_others(self, pieces: list[str]) -> list[bytes]:
         whole = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(whole.ids, dtype="<u4")

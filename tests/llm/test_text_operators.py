@@ -12,12 +12,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import decontaminate, language_id, packing, quality_compression, quality_rules, sharding, simhash
 from starmart.llm.components import smallest_reachable
-from starmart.llm.tables import stage
+from starmart.llm.tables import stage, utf8_values
 
 SCHEMA = "doc_id long, text string, lang string, score string, n_words string, `odd.name` int"
 
@@ -293,3 +294,9 @@ def test_short_items_count_but_are_not_cut(spark):
     tests = spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string")
     kept = {r.doc_id: r.text for r in decontaminate.remove_benchmark(df, tests).collect()}
     assert kept == {0: texts[0], 1: texts[1], 2: texts[2].replace(item, "")}
+
+
+def test_texts_are_taken_from_a_batch_one_at_a_time():
+    values = utf8_values(pa.RecordBatch.from_pydict({"text": ["é", None, ""]}), "text")
+    assert next(values) == "é".encode()
+    assert list(values) == [None, b""]
