@@ -15,12 +15,13 @@ def shop_segments(sales: DataFrame, categories: list[str], k: int = 4,
     Each shop is described by the share of its sales (records, so returns
     count as activity) in every product category; k-means groups shops with
     a similar mix. ``categories`` is the category list of the master data
-    (a fixed table), which makes the pivot's width known in advance.
+    (a fixed table), which makes the pivot's width known in advance. The counts
+    per shop are kept, since k-means reads them many times.
     """
     mix = sales.groupBy("shop").agg(
         F.count("*").alias("sales"),
         *[F.count_if(F.col("category") == c).alias(f"_c{i}") for i, c in enumerate(categories)],
-    )
+    ).checkpoint()
     shares = mix.select(
         "shop", "sales",
         *[(F.col(f"_c{i}") / F.col("sales")).alias(f"_s{i}") for i in range(len(categories))],
