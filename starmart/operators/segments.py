@@ -54,9 +54,10 @@ def forecast_next_quarter(sales: DataFrame, group: str = "state") -> DataFrame:
     quarter's mean index. A group without history in that quarter uses its
     overall means; a group with one point per quarter falls back to the
     plain trend, and one with a single point repeats it. All of it is
-    built-in aggregates over per-group quarterly sums, in one plan.
+    built-in aggregates over per-group quarterly sums, which are kept so that
+    the sales are read once.
     """
-    quarterly = sales.groupBy(group, "year", "quarter").agg(F.sum("units").alias("units"))
+    quarterly = sales.groupBy(group, "year", "quarter").agg(F.sum("units").alias("units")).checkpoint()
     indexed = quarterly.withColumn("t", F.col("year") * 4 + F.col("quarter") - 1)
     # The quarter to forecast is one value for all groups: a scalar subquery.
     target = indexed.agg(F.coalesce(F.max("t") + 1, F.lit(0))).scalar()

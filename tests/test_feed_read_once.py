@@ -12,7 +12,7 @@ def _reads_feed(df) -> bool:
     return any("feed_lines" in file for file in df.inputFiles())
 
 
-@pytest.mark.parametrize("job", [jobs.star_join_sales, jobs.shop_segments])
+@pytest.mark.parametrize("job", [jobs.star_join_sales, jobs.shop_segments, jobs.forecast_state_units])
 def test_result_does_not_read_the_feed_again(spark, tiny, job):
     assert _reads_feed(Pipeline.from_folder(spark, tiny).sales)
     assert not _reads_feed(job(spark, tiny))
