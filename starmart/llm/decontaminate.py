@@ -165,36 +165,55 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]
     yield block
 
 
-def match_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def match_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                    cut: bool = False) -> DataFrame:
     """``documents`` with ``n_words``, ``hit_spans``, ``hit_passages`` and ``hit_items``.
 
     ``hit_spans`` has word positions (end exclusive), merged and in order;
     ``hit_passages`` the same without the hits of items shorter than a window;
     ``hit_items`` the ids, as strings in order, of the items with a window in
     the document. Null and empty texts have no words and no hits; items without
-    id or words are ignored, and repeated items count once. Columns with these
-    names are replaced.
+    id or words are ignored, and repeated items count once. ``cut`` adds
+    ``cut_text``: the text without its hit passages, null if it has none. Columns
+    with these names are replaced.
     """
     added = ("n_words long, hit_spans array<struct<start:int,end:int>>, "
              "hit_passages array<struct<start:int,end:int>>, hit_items array<string>")
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     matched = None
-    for block in item_blocks(benchmark):
+    blocks = item_blocks(benchmark)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
+        # Texts are cut where they are matched last: a step of its own would keep a
+        # second worker process, and its memory, for every running task.
+        cutting = cut and following is None
         automaton = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def compute(batch: pa.RecordBatch, automaton=automaton) -> list[pa.Array]:
-            counts, spans, passages, items = [], [], [], []
+        def compute(batch: pa.RecordBatch, automaton=automaton, cutting=cutting,
+                    again=matched is not None) -> list[pa.Array]:
+            counts, spans, passages, items, texts = [], [], [], [], []
             match = automaton.value.match_passages
-            for text in utf8_values(batch, "text"):
+            earlier = batch.column("_earlier_passages") if again else pa.nulls(len(batch))
+            for text, before in zip(utf8_values(batch, "text"), earlier, strict=True):
                 words = words_of(text)
                 found, long, names = match(words)
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in found])
                 passages.append([{"start": a, "end": b} for a, b in long])
                 items.append(sorted(names))
-            return [pa.array(counts, pa.int64()), pa.array(spans, span_type),
-                    pa.array(passages, span_type), pa.array(items, pa.list_(pa.string()))]
-
+                if cutting:
+                    merged: list[tuple[int, int]] = []
+                    known = [(s["start"], s["end"]) for s in before.as_py() or []]
+                    for start, end in sorted(long + known, key=lambda span: span[1]):
+                        _add_span(merged, start, end)
+                    texts.append(cut_spans(text, merged) if merged else None)
+            columns = [pa.array(counts, pa.int64()), pa.array(spans, span_type),
+                       pa.array(passages, span_type), pa.array(items, pa.list_(pa.string()))]
+            return [*columns, pa.array(texts, pa.binary()).cast(pa.string())] if cutting else columns
+
+        added += ", cut_text string" if cutting else ""
+        block = following
         if matched is None:
             matched = append_columns(documents, added, compute)
             continue
@@ -232,13 +251,13 @@ def contaminated(hit: Column) -> Column:
     return (hit > 0) & (CONTAMINATED_ONE_IN * hit >= F.col("n_words"))
 
 
-def cut_spans(text: bytes, spans: list[dict]) -> bytes:
+def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """``text`` without the words of the spans and what stands between them."""
     places = [m.span() for m in _WORD.finditer(text)]
     kept, at = [], 0
-    for span in spans:
-        kept.append(text[at:places[span["start"]][0]])
-        at = places[span["end"] - 1][1]
+    for start, end in spans:
+        kept.append(text[at:places[start][0]])
+        at = places[end - 1][1]
     return b"".join([*kept, text[at:]])
 
 
@@ -248,15 +267,6 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     The columns stay as they are; only ``text`` changes, and only where it holds
     at least ``WINDOW_WORDS`` words in a row of a test item.
     """
-    matched = match_benchmark(shield(documents, ["text"]), benchmark).where(~contaminated(n_hit()))
-    whole = "_whole"
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        spans = batch.column("hit_passages").to_pylist()
-        if not any(spans):
-            return [batch.column(whole)]
-        return [pa.array([cut_spans(t, s) if s else t for t, s in
-                          zip(utf8_values(batch, whole), spans, strict=True)], pa.binary()).cast(pa.string())]
-
-    cut = append_columns(matched.withColumnRenamed("text", whole), "text string", compute)
-    return unshield(cut, documents.columns)
+    matched = match_benchmark(shield(documents, ["text"]), benchmark, cut=True)
+    kept = matched.where(~contaminated(n_hit())).withColumn("text", F.coalesce("cut_text", "text"))
+    return unshield(kept, documents.columns)

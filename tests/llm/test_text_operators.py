@@ -296,6 +296,23 @@ def test_short_items_count_but_are_not_cut(spark):
     assert kept == {0: texts[0], 1: texts[1], 2: texts[2].replace(item, "")}
 
 
+def test_passages_are_matched_and_cut_by_one_worker(spark):
+    df = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "three four")], "item_id long, text string")
+    plan = decontaminate.remove_benchmark(df, tests)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_passages_of_several_blocks_are_cut_together(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 10)
+    text = words(random.Random(11), 2000).split()
+    items = [text[100:120], text[110:130], text[300:315]]
+    df = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    kept = decontaminate.remove_benchmark(df, tests).first()
+    assert kept.text.split() == [*text[:100], *text[130:300], *text[315:]]
+
+
 def test_texts_are_taken_from_a_batch_one_at_a_time():
     values = utf8_values(pa.RecordBatch.from_pydict({"text": ["é", None, ""]}), "text")
     assert next(values) == "é".encode()
