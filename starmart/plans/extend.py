@@ -17,6 +17,7 @@ from starmart.operators import cleanse, recover
 from starmart.operators.star import build_star
 from starmart.plans.load import STAGED_COLUMNS, LoadOutcome, audit_and_publish, stage_classified, write_version
 from starmart.plans.pipeline import Pipeline
+from starmart.session import broadcast_if_small
 from starmart.sources import warehouse
 from starmart.sources.tables import Sources
 
@@ -64,7 +65,8 @@ def load_new_files(sources: Sources, root: str, base: str | None = None) -> Exte
         years = sorted(warehouse.fact_years(spark, folder))
     else:
         known = spark.read.schema(FILES).parquet(f"{base}/files")
-        lines = sources.feed_lines.join(known, "file_name", "left_anti")
+        # The feed is not shuffled for a list of files.
+        lines = sources.feed_lines.join(broadcast_if_small(known), "file_name", "left_anti")
         staged = stage_classified(Pipeline(sources.replace(feed_lines=lines)), f"{folder}/judged")
         rejects = warehouse.read_table(spark, base, "rejects").unionByName(staged.rejects)
         years = _write_extended(base, folder, staged.accepted, rejects)

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import extend, jobs, load
@@ -102,3 +103,22 @@ def test_added_files_give_the_star_of_one_load(spark, odd):
         assert all(_same(one[name], several[name]) for name in one)
     kept = warehouse.fact_years(spark, second.outcome.folder)
     assert {year for year, path in kept.items() if path.startswith(second.outcome.folder)} == set(second.years)
+
+
+def test_new_files_are_chosen_without_shuffling_the_feed(spark, tiny, monkeypatch):
+    root, chosen = tempfile.mkdtemp(prefix="starmart-files-"), []
+    spark.createDataFrame([("known.csv",)], "file_name string").write.parquet(f"{root}/files")
+
+    def keep_lines(pipeline, folder):
+        chosen.append(pipeline.sources.feed_lines)
+        raise InterruptedError
+
+    monkeypatch.setattr(extend, "stage_classified", keep_lines)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(InterruptedError):
+            extend.load_new_files(read_sources(spark, tiny), root, root)
+        assert "SortMergeJoin" not in chosen[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
